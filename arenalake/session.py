@@ -25,12 +25,16 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "arenalake") -> SparkSession:
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "arenalake", driver_memory: str = "8g"
+) -> SparkSession:
     """Create or reuse a session configured for the jobs in this package."""
     builder = (
         SparkSession.builder.master(master)
         .appName(app)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     )
     for key, value in RECOMMENDED_CONF.items():
@@ -67,3 +71,16 @@ def apply_recommended_conf(spark: SparkSession) -> None:
     """Turn on adaptive execution and UTC timestamps on an existing session."""
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)
+
+
+def materialize(df):
+    """Write ``df`` to the checkpoint folder and continue from the written copy.
+
+    Used for tables that several later steps read (the ingested catalog, the
+    rosters, the per-match state after commands): they are computed once, and
+    the lost executor of a later stage recomputes from the written copy rather
+    than from the raw inputs. Requires a checkpoint folder (see
+    ``checkpoint_root``).
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
