@@ -28,9 +28,14 @@ SUMMARY_COLUMNS = [
 
 
 def match_tables(ctx: MatchContext) -> dict[str, DataFrame]:
-    """Every table the match job writes, keyed by table name."""
+    """Every table the match job writes, keyed by table name.
+
+    Roster slots are keyed by (match_id, player_name, team_order): a slot
+    number ranked over all matches could not be reproduced by a run over one
+    day's matches.
+    """
     return {
-        "rosters": ctx.final_rosters,
+        "rosters": ctx.final_rosters.drop("team_slot_id"),
         "state": ctx.state,
         "audit_log": ctx.audit,
         "event_log": ctx.event_log,

@@ -10,10 +10,12 @@ batches replace the rows of the keys they touch.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 class TableStore:
@@ -66,8 +68,21 @@ class TableStore:
         return self.spark.read.parquet(path)
 
     # -- keyed tables --------------------------------------------------------
+    def _save_schema(self, name: str, df: DataFrame) -> None:
+        """Keep the table's schema beside its files, so an empty table can be read."""
+        path = f"{self.location(name)}/_schema.json"
+        if self._exists(path):
+            return
+        p, fs = self._path(path)
+        stream = fs.create(p, True)
+        try:
+            stream.write(bytearray(df.schema.json().encode("utf-8")))
+        finally:
+            stream.close()
+
     def upsert(self, name: str, df: DataFrame, partition_by: list[str]) -> None:
         """Replace the partitions of ``name`` that ``df`` has rows for; keep the others."""
+        self._save_schema(name, df)
         (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -76,13 +91,31 @@ class TableStore:
         )
 
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
+        self._save_schema(name, df)
         writer = df.write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.location(name))
 
     def read_keyed(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.location(name))
+        """All rows of a keyed table (empty, with its schema, when nothing was written)."""
+        path = f"{self.location(name)}/_schema.json"
+        p, fs = self._path(path)
+        schema = None
+        if fs.exists(p):
+            stream = fs.open(p)
+            try:
+                raw = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            finally:
+                stream.close()
+            schema = T.StructType.fromJson(json.loads(raw))
+        data_files = [c for c in self._children(self.location(name)) if not c.startswith(("_", "."))]
+        if schema is not None and not data_files:
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(self.location(name))
 
     def has_keyed(self, name: str) -> bool:
         return self._exists(self.location(name))
