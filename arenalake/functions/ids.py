@@ -34,7 +34,7 @@ def sequential_ids(
     offsets = counts.select(*parts, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     within = Window.partitionBy(*parts, "_bucket").orderBy(*order_cols)
     return (
-        bucketed.join(offsets, [*parts, "_bucket"])
+        bucketed.join(offsets, [*parts, "_bucket"], "left")
         .withColumn(id_col, (F.col("_offset") + F.row_number().over(within) + F.lit(start - 1)).cast("long"))
         .drop("_bucket", "_offset")
     )

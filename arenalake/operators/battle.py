@@ -12,22 +12,46 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import constants as K
+from ..sources.schemas import HITS
 
 
-def _names(state: DataFrame, prefix: str, cols: list[str]) -> DataFrame:
-    return state.select(
-        "match_id", F.col("name").alias(f"{prefix}_name"), *[F.col(c).alias(f"{prefix}_{c}") for c in cols]
+LOOKUP_FIELDS = ["id", "current_hp", "type1", "type2", "attack", "defense", "speed"]
+
+
+def members_by_match(state: DataFrame) -> DataFrame:
+    """One row per match with its state entities as an array (a bounded set)."""
+    return state.groupBy("match_id").agg(F.collect_list(F.struct("name", *LOOKUP_FIELDS)).alias("_members"))
+
+
+def resolve_entities(hits: DataFrame, state: DataFrame) -> DataFrame:
+    """Hits with the actor's and the target's state fields (``actor_*``, ``target_*``).
+
+    The lookup joins on match_id alone against one row per match, so hits that
+    are already hash-partitioned by match_id are not shuffled again, and the
+    later per-match and per-target windows reuse that partitioning. A name that
+    matches no entity of the match leaves the fields null.
+    """
+    joined = hits.join(members_by_match(state), "match_id", "left")
+
+    def find(name: Column) -> Column:
+        return F.get(F.filter(F.coalesce(F.col("_members"), F.array()), lambda m: m["name"] == name), 0)
+
+    out = joined.withColumn("_t", find(F.col("target_name"))).withColumn("_a", find(F.col("actor_name")))
+    return out.select(
+        *hits.columns,
+        *[F.col("_t")[f].alias(f"target_{f}") for f in LOOKUP_FIELDS],
+        *[F.col("_a")[f].alias(f"actor_{f}") for f in LOOKUP_FIELDS],
     )
 
 
-def with_target(hits: DataFrame, state: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    """Hits whose target names an entity of the match's state, with its id and ``cols``."""
-    cols = ["id", "current_hp", *(cols or [])]
-    return hits.join(_names(state, "target", cols), ["match_id", "target_name"])
+def with_target(resolved: DataFrame) -> DataFrame:
+    """Resolved hits whose target names an entity of the match's state."""
+    return resolved.filter(F.col("target_id").isNotNull())
 
 
-def with_actor(hits: DataFrame, state: DataFrame, cols: list[str], how: str = "inner") -> DataFrame:
-    return hits.join(_names(state, "actor", cols), ["match_id", "actor_name"], how)
+def resolved_unmatched(resolved: DataFrame) -> DataFrame:
+    """Hits whose target names no entity of the match's state (set aside by the log job)."""
+    return resolved.filter(F.col("target_id").isNull()).select(*HITS.fieldNames())
 
 
 def pair_multiplier(hits: DataFrame, effects: DataFrame) -> DataFrame:
@@ -51,14 +75,14 @@ def expected_damage(attack: Column, defense: Column, multiplier: Column, roll: C
     return F.greatest(F.lit(1), F.floor(base * multiplier * roll.cast("double"))).cast("long")
 
 
-def _matchups(hits: DataFrame, state: DataFrame, effects: DataFrame) -> DataFrame:
-    both = with_actor(with_target(hits, state, ["type1", "type2", "defense"]), state, ["id", "type1", "attack"])
+def _matchups(resolved: DataFrame, effects: DataFrame) -> DataFrame:
+    both = resolved.filter(F.col("target_id").isNotNull() & F.col("actor_id").isNotNull())
     return pair_multiplier(both, effects)
 
 
-def score_matchups(hits: DataFrame, state: DataFrame, effects: DataFrame) -> DataFrame:
+def score_matchups(resolved: DataFrame, effects: DataFrame) -> DataFrame:
     """Expected damage of each hit with a roll whose actor and target are state entities."""
-    scored = _matchups(hits.filter(F.col("roll").isNotNull()), state, effects)
+    scored = _matchups(resolved.filter(F.col("roll").isNotNull()), effects)
     return scored.select(
         "hit_id", "match_id", "multiplier",
         expected_damage(F.col("actor_attack"), F.col("target_defense"), F.col("multiplier"), F.col("roll")).alias("expected_damage"),
@@ -76,8 +100,8 @@ def effect_note(multiplier: Column) -> Column:
     )
 
 
-def label_effect(hits: DataFrame, state: DataFrame, effects: DataFrame) -> DataFrame:
-    return _matchups(hits, state, effects).select("hit_id", "match_id", effect_note(F.col("multiplier")).alias("note"))
+def label_effect(resolved: DataFrame, effects: DataFrame) -> DataFrame:
+    return _matchups(resolved, effects).select("hit_id", "match_id", effect_note(F.col("multiplier")).alias("note"))
 
 
 def coin(*keys: Column) -> Column:
@@ -85,14 +109,14 @@ def coin(*keys: Column) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(1 << 30)).cast("double") / F.lit(float(1 << 30))
 
 
-def first_mover(hits: DataFrame, state: DataFrame) -> DataFrame:
+def first_mover(resolved: DataFrame) -> DataFrame:
     """Per turn with a fighter on each side: their speeds and who strikes first.
 
     A turn's fighter for a player is the actor of that player's lowest hit_id
     in the turn (among hits whose actor is a state entity). The faster goes
     first; a tie is settled by a reproducible coin, Player 2 below 0.5.
     """
-    acted = with_actor(hits, state, ["speed"])
+    acted = resolved.filter(F.col("actor_id").isNotNull())
     firsts = acted.groupBy("match_id", "turn_no").agg(
         F.min_by(F.when(F.col("actor_player") == K.PLAYER_1, F.col("actor_speed")),
                  F.when(F.col("actor_player") == K.PLAYER_1, F.col("hit_id"))).alias("p1_speed"),
@@ -111,9 +135,9 @@ def first_mover(hits: DataFrame, state: DataFrame) -> DataFrame:
     return turns.select("match_id", "turn_no", "p1_speed", "p2_speed", tie.alias("tie"), first.alias("first_player"))
 
 
-def damaging_hits(hits: DataFrame, state: DataFrame) -> DataFrame:
+def damaging_hits(resolved: DataFrame) -> DataFrame:
     """Hits with a damage value whose target is a state entity, with target id and start hp."""
-    return with_target(hits.filter(F.col("damage").isNotNull()), state)
+    return with_target(resolved.filter(F.col("damage").isNotNull()))
 
 
 def apply_damage(state: DataFrame, target_hits: DataFrame) -> DataFrame:

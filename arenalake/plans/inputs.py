@@ -36,3 +36,8 @@ def commands(spark: SparkSession, root: str) -> DataFrame:
 
 def hits(spark: SparkSession, root: str) -> DataFrame:
     return read_deduped(spark, root, "hits")
+
+
+def raw_hits(spark: SparkSession, root: str) -> DataFrame:
+    """Hits as delivered, repeated copies included."""
+    return read_raw(spark, root, "hits")

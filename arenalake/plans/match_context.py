@@ -56,7 +56,14 @@ class MatchContext:
 
     @cached_property
     def hits(self) -> DataFrame:
-        return self._only_these_matches(inputs.hits(self.spark, self.root))
+        """Hits, one row per hit, hash-partitioned by match_id.
+
+        Repeated deliveries are whole-row copies, so deduplicating on
+        (match_id, hit_id) equals deduplicating on hit_id, and it keeps the
+        partitioning by match that every later battle step can reuse.
+        """
+        raw = self._only_these_matches(inputs.raw_hits(self.spark, self.root))
+        return raw.repartition("match_id").dropDuplicates(["match_id", "hit_id"])
 
     @cached_property
     def effects(self) -> DataFrame:
@@ -126,9 +133,18 @@ class MatchContext:
         """Hits of playable matches (one row per hit_id)."""
         return self.hits.join(self.playable, "match_id", "left_semi")
 
+    @cached_property
+    def resolved_hits(self) -> DataFrame:
+        """Hits of playable matches with their actor's and target's state fields.
+
+        Replay, labels, scoring and damage all read it, so it is materialized
+        once: the hit log is scanned and shuffled (by match) a single time.
+        """
+        return materialize(bat.resolve_entities(self.match_hits, self.state))
+
     @cached_property
     def target_hits(self) -> DataFrame:
-        return materialize(bat.damaging_hits(self.match_hits, self.state))
+        return bat.damaging_hits(self.resolved_hits)
 
     @cached_property
     def damaged(self) -> DataFrame:
@@ -140,7 +156,7 @@ class MatchContext:
 
     @cached_property
     def labels(self) -> DataFrame:
-        return bat.label_effect(self.match_hits, self.state, self.effects)
+        return bat.label_effect(self.resolved_hits, self.effects)
 
     @cached_property
     def knockouts(self) -> DataFrame:

@@ -150,7 +150,7 @@ def match_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def score_matchups(spark: SparkSession, root: str) -> DataFrame:
     ctx = MatchContext(spark, root)
-    return bat.score_matchups(ctx.match_hits, ctx.state, ctx.effects).drop("damage")
+    return bat.score_matchups(ctx.resolved_hits, ctx.effects).drop("damage")
 
 
 def label_effect(spark: SparkSession, root: str) -> DataFrame:
@@ -159,7 +159,7 @@ def label_effect(spark: SparkSession, root: str) -> DataFrame:
 
 def first_mover(spark: SparkSession, root: str) -> DataFrame:
     ctx = MatchContext(spark, root)
-    return bat.first_mover(ctx.match_hits, ctx.state)
+    return bat.first_mover(ctx.resolved_hits)
 
 
 def apply_damage(spark: SparkSession, root: str) -> DataFrame:
@@ -178,8 +178,7 @@ def battle_log_job(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Deduplicate hits, set aside those naming no entity, replay, and write the event log."""
     ctx = MatchContext(spark, root)
     store = TableStore(spark, out)
-    store.replace("unmatched_hits", ctx.match_hits.join(
-        ctx.target_hits.select("hit_id"), "hit_id", "left_anti"))
+    store.replace("unmatched_hits", bat.resolved_unmatched(ctx.resolved_hits))
     store.replace("event_log", ctx.event_log)
     return store.read("event_log").orderBy("match_id", "log_id")
 

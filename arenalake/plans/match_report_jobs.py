@@ -41,7 +41,7 @@ def type_pair_damage(spark: SparkSession, root: str) -> DataFrame:
 
 def damage_check(spark: SparkSession, root: str) -> DataFrame:
     ctx = MatchContext(spark, root)
-    return rep.damage_check(bat.score_matchups(ctx.match_hits, ctx.state, ctx.effects))
+    return rep.damage_check(bat.score_matchups(ctx.resolved_hits, ctx.effects))
 
 
 def late_hit_report(spark: SparkSession, root: str) -> DataFrame:

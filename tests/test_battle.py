@@ -52,7 +52,7 @@ def test_knockout_events(battle):
 
 def test_score_matchups(battle):
     ctx, con = battle
-    _same(bat.score_matchups(ctx.match_hits, ctx.state, ctx.effects).drop("damage"), con, sql.SCORE_MATCHUPS_SQL)
+    _same(bat.score_matchups(ctx.resolved_hits, ctx.effects).drop("damage"), con, sql.SCORE_MATCHUPS_SQL)
 
 
 def test_label_effect(battle):
@@ -72,7 +72,7 @@ def test_active_member(battle):
 
 def test_first_mover(battle):
     ctx, con = battle
-    got = bat.first_mover(ctx.match_hits, ctx.state)
+    got = bat.first_mover(ctx.resolved_hits)
     _same(got.select("match_id", "turn_no", "p1_speed", "p2_speed"), con, sql.FIRST_MOVER_SPEEDS_SQL)
     wrong = got.filter(~F.col("tie") & (
         ((F.col("p1_speed") > F.col("p2_speed")) & (F.col("first_player") != "Player 1"))
