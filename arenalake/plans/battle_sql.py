@@ -95,3 +95,113 @@ FROM (SELECT DISTINCT ON (h.hit_id) h.*, a.speed AS a_speed FROM dh h
 GROUP BY match_id, turn_no
 HAVING count(*) FILTER (WHERE actor_player = 'Player 1') > 0 AND count(*) FILTER (WHERE actor_player = 'Player 2') > 0
 """
+
+
+# The queries below also read ``rosters`` (slots as built from the picks),
+# ``commands_ok`` (normalized commands with status ok), ``baseline`` (catalog
+# snapshot) and ``matches``.
+
+REPORT_CTE = BATTLE_CTE + """
+, alive AS (
+  SELECT r.match_id,
+    coalesce(bool_or(d.current_hp > 0) FILTER (WHERE r.player_name = 'Player 1'), false) AS p1,
+    coalesce(bool_or(d.current_hp > 0) FILTER (WHERE r.player_name = 'Player 2'), false) AS p2
+  FROM final_rosters r LEFT JOIN damaged d ON d.match_id = r.match_id AND d.id = r.entity_id
+  GROUP BY r.match_id
+)
+, outcomes AS (SELECT match_id, CASE WHEN NOT p1 THEN 'Player 2' WHEN NOT p2 THEN 'Player 1' END AS winner FROM alive)
+, decided AS (SELECT * FROM outcomes WHERE winner IS NOT NULL)
+, kos AS (SELECT match_id, target AS name FROM replayed WHERE target_hp_after = 0)
+"""
+
+TYPE_PAIR_DAMAGE_SQL = REPORT_CTE + """
+SELECT a.type1 AS attacker_type, t.type1 AS defender_type, count(*) AS hits, sum(r.damage) AS total_damage,
+  sum(r.damage) / count(*) AS avg_damage
+FROM replayed r JOIN state a ON a.match_id = r.match_id AND a.name = r.actor
+JOIN state t ON t.match_id = r.match_id AND t.name = r.target
+GROUP BY ALL
+"""
+
+ENTITY_DAMAGE_TAKEN_SQL = REPORT_CTE + """
+SELECT t.id AS entity_id, min(t.name) AS name, count(DISTINCT r.match_id) AS matches, count(*) AS hits,
+  sum(r.damage) AS damage_taken
+FROM replayed r JOIN state t ON t.match_id = r.match_id AND t.name = r.target
+GROUP BY t.id
+"""
+
+ENTITY_WIN_RATES_SQL = REPORT_CTE + """
+SELECT entity_id, count(*) AS sides, count(*) FILTER (WHERE player_name = winner) AS wins,
+  count(*) FILTER (WHERE player_name = winner) / count(*) AS win_rate
+FROM (SELECT DISTINCT r.match_id, r.player_name, r.entity_id, d.winner FROM rosters r JOIN decided d USING (match_id))
+GROUP BY entity_id
+"""
+
+ENTITY_SURVIVAL_SQL = REPORT_CTE + """
+, fielded AS (SELECT DISTINCT r.match_id, r.entity_id FROM rosters r JOIN decided d USING (match_id))
+, ko AS (SELECT DISTINCT k.match_id, s.id AS entity_id FROM kos k JOIN state s ON s.match_id = k.match_id AND s.name = k.name)
+SELECT f.entity_id, count(*) AS fielded, count(ko.entity_id) AS knocked_out, 1 - count(ko.entity_id) / count(*) AS survival_rate
+FROM fielded f LEFT JOIN ko ON ko.match_id = f.match_id AND ko.entity_id = f.entity_id
+GROUP BY f.entity_id
+"""
+
+CHEAT_WIN_RATES_SQL = REPORT_CTE + """
+SELECT code, count(*) AS sides, count(*) FILTER (WHERE player_name = winner) AS wins,
+  count(*) FILTER (WHERE player_name = winner) / count(*) AS win_rate
+FROM (SELECT DISTINCT c.code, c.match_id, c.player_name, d.winner FROM commands_ok c JOIN decided d USING (match_id))
+GROUP BY code
+"""
+
+STRENGTH_VS_OUTCOME_SQL = REPORT_CTE + """
+, members AS (SELECT DISTINCT match_id, player_name, entity_id FROM final_rosters)
+, strength AS (
+  SELECT m.match_id,
+    sum(CASE WHEN m.player_name = 'Player 1' THEN s.hp + s.attack + s.defense + s.sp_atk + s.sp_def + s.speed ELSE 0 END) AS s1,
+    sum(CASE WHEN m.player_name = 'Player 2' THEN s.hp + s.attack + s.defense + s.sp_atk + s.sp_def + s.speed ELSE 0 END) AS s2
+  FROM members m JOIN state s ON s.match_id = m.match_id AND s.id = m.entity_id GROUP BY m.match_id
+)
+, classed AS (
+  SELECT d.winner, CASE WHEN s1 > s2 THEN 'Player 1' WHEN s2 > s1 THEN 'Player 2' ELSE 'equal' END AS stronger
+  FROM decided d JOIN strength USING (match_id)
+)
+SELECT stronger, count(*) AS matches,
+  CASE WHEN stronger <> 'equal' THEN count(*) FILTER (WHERE stronger = winner) END AS stronger_wins
+FROM classed GROUP BY stronger
+"""
+
+DAMAGE_CHECK_SQL = """
+SELECT hit_id, match_id, damage, expected_damage, damage - expected_damage AS diff FROM (
+""" + SCORE_MATCHUPS_SQL.replace(
+    "SELECT hit_id, match_id, multiplier,", "SELECT hit_id, match_id, damage, multiplier,"
+) + ") WHERE damage IS NOT NULL AND damage <> expected_damage"
+
+ROSTER_DETAIL_SQL = """
+SELECT r.match_id, r.player_name, r.team_order, s.id, s.name, s.type1, s.type2, s.hp, s.current_hp, s.attack, s.defense,
+  s.sp_atk, s.sp_def, s.speed
+FROM final_rosters r JOIN state s ON s.match_id = r.match_id AND s.id = r.entity_id
+ORDER BY r.match_id, r.player_name, r.team_order
+"""
+
+ORIGINAL_ROWS_SQL = "SELECT * FROM state WHERE source_tag = 'dataset'"
+
+RESET_COUNTERS_SQL = "SELECT match_id, id, hp, hp AS current_hp FROM state"
+
+_STAT_LIST = ["hp", "attack", "defense", "sp_atk", "sp_def", "speed"]
+
+MATCH_AUDIT_SQL = f"""
+SELECT p.match_id, p.name, p.source_tag,
+  {', '.join(f'b.{s} AS original_{s}, p.{s} AS current_{s}' for s in _STAT_LIST)},
+  CASE
+    WHEN b.id IS NULL AND p.source_tag = 'cheat_legendary' THEN 'LEGENDARY cheat'
+    WHEN b.id IS NULL AND p.source_tag = 'cheat_steal' THEN 'STEAL cheat'
+    WHEN p.hp = b.hp * 2 THEN 'UPUPDOWNDOWN cheat (HP doubled)'
+    WHEN p.defense = 999 AND p.sp_def = 999 THEN 'GODMODE cheat'
+    WHEN {' OR '.join(f'p.{s} = b.{s} // 2' for s in _STAT_LIST)} THEN 'NERF cheat'
+    ELSE 'Modified from baseline'
+  END AS anomaly_reason
+FROM state p LEFT JOIN baseline b ON p.name = b.name
+WHERE b.id IS NULL OR {' OR '.join(f'p.{s} <> b.{s}' for s in _STAT_LIST)}
+"""
+
+CLEAR_ABANDONED_MATCHES_SQL = """
+SELECT * FROM rosters WHERE match_id NOT IN (SELECT match_id FROM matches WHERE status = 'abandoned')
+"""

@@ -74,13 +74,16 @@ def apply_recommended_conf(spark: SparkSession) -> None:
 
 
 def materialize(df):
-    """Write ``df`` to the checkpoint folder and continue from the written copy.
+    """Write ``df`` as Parquet under the checkpoint folder and continue from the written copy.
 
     Used for tables that several later steps read (the ingested catalog, the
-    rosters, the per-match state after commands): they are computed once, and
-    the lost executor of a later stage recomputes from the written copy rather
-    than from the raw inputs. Requires a checkpoint folder (see
-    ``checkpoint_root``).
+    rosters, the per-match state after commands, the resolved hits): each is
+    computed once, and a lost executor in a later stage recomputes from the
+    written copy rather than from the raw inputs. Parquet (rather than an RDD
+    checkpoint) is written in one pass and gives later readers column pruning
+    and filter pushdown. Requires a checkpoint folder (see ``checkpoint_root``).
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/arenalake/materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
