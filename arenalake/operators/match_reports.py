@@ -86,10 +86,13 @@ LATE_AFTER_SECONDS = 300
 
 
 def late_hit_report(hits: DataFrame) -> DataFrame:
-    """Per logged day: hits, late arrivals (over 5 minutes), early (clock skew), longest delay."""
+    """Per logged day: hits, late arrivals (over 5 minutes), early (clock skew), longest delay.
+
+    ``hits`` holds one row per hit_id, so plain counts are distinct counts.
+    """
     delay = F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(F.col("logged_at").cast("timestamp"))
     return hits.select(F.to_date("logged_at").alias("day"), "hit_id", delay.alias("_us")).groupBy("day").agg(
-        F.countDistinct("hit_id").alias("hits"),
+        F.count(F.lit(1)).alias("hits"),
         F.count_if(F.col("_us") > LATE_AFTER_SECONDS * 1_000_000).alias("late"),
         F.count_if(F.col("_us") < 0).alias("early"),
         F.floor(F.max("_us") / 1_000_000).cast("long").alias("max_delay_seconds"),

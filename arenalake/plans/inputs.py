@@ -41,3 +41,22 @@ def hits(spark: SparkSession, root: str) -> DataFrame:
 def raw_hits(spark: SparkSession, root: str) -> DataFrame:
     """Hits as delivered, repeated copies included."""
     return read_raw(spark, root, "hits")
+
+
+def by_match(df: DataFrame, key: str) -> DataFrame:
+    """One row per ``key``, hash-partitioned by match_id.
+
+    Repeated deliveries are whole-row copies and a key belongs to one match, so
+    deduplicating on (match_id, key) equals deduplicating on the key, and the
+    partitioning by match is kept for every later per-match window, aggregate
+    and join.
+    """
+    return df.repartition("match_id").dropDuplicates(["match_id", key])
+
+
+def picks_by_match(spark: SparkSession, root: str) -> DataFrame:
+    return by_match(read_raw(spark, root, "picks"), "pick_id")
+
+
+def commands_by_match(spark: SparkSession, root: str) -> DataFrame:
+    return by_match(read_raw(spark, root, "commands"), "command_id")

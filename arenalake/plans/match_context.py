@@ -48,11 +48,11 @@ class MatchContext:
 
     @cached_property
     def picks(self) -> DataFrame:
-        return self._only_these_matches(inputs.picks(self.spark, self.root))
+        return inputs.by_match(self._only_these_matches(inputs.read_raw(self.spark, self.root, "picks")), "pick_id")
 
     @cached_property
     def raw_commands(self) -> DataFrame:
-        return self._only_these_matches(inputs.commands(self.spark, self.root))
+        return inputs.by_match(self._only_these_matches(inputs.read_raw(self.spark, self.root, "commands")), "command_id")
 
     @cached_property
     def hits(self) -> DataFrame:
@@ -62,8 +62,7 @@ class MatchContext:
         (match_id, hit_id) equals deduplicating on hit_id, and it keeps the
         partitioning by match that every later battle step can reuse.
         """
-        raw = self._only_these_matches(inputs.raw_hits(self.spark, self.root))
-        return raw.repartition("match_id").dropDuplicates(["match_id", "hit_id"])
+        return inputs.by_match(self._only_these_matches(inputs.raw_hits(self.spark, self.root)), "hit_id")
 
     @cached_property
     def effects(self) -> DataFrame:

@@ -37,6 +37,11 @@ def roster_build(spark: SparkSession, root: str, out: str | None = None) -> Data
     return roster_build_job(spark, root, out or work_folder(spark, "roster_build"))
 
 
+def unplayable_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Matches the roster job sets aside: a side without 1 to 3 picks, or a pick naming no entity."""
+    return MatchContext(spark, root).unplayable
+
+
 def roster_members(spark: SparkSession, root: str) -> DataFrame:
     return ros.roster_members(MatchContext(spark, root).rosters)
 
@@ -59,7 +64,7 @@ def shared_entity_matches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def command_normalize(spark: SparkSession, root: str) -> DataFrame:
-    return cmd.normalize_commands(inputs.commands(spark, root)).drop("entered_at")
+    return cmd.normalize_commands(inputs.commands_by_match(spark, root)).drop("entered_at")
 
 
 def _state0(ctx: MatchContext) -> DataFrame:
@@ -174,6 +179,11 @@ def knockout_events(spark: SparkSession, root: str) -> DataFrame:
     return MatchContext(spark, root).knockouts
 
 
+def unmatched_hits(spark: SparkSession, root: str) -> DataFrame:
+    """Hits of playable matches whose target names no entity of the match: set aside by the log job."""
+    return bat.resolved_unmatched(MatchContext(spark, root).resolved_hits)
+
+
 def battle_log_job(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Deduplicate hits, set aside those naming no entity, replay, and write the event log."""
     ctx = MatchContext(spark, root)

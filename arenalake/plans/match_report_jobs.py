@@ -26,7 +26,7 @@ def entity_win_rates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def command_usage(spark: SparkSession, root: str) -> DataFrame:
-    return rep.command_usage(normalize_commands(inputs.commands(spark, root)))
+    return rep.command_usage(normalize_commands(inputs.commands_by_match(spark, root)))
 
 
 def cheat_win_rates(spark: SparkSession, root: str) -> DataFrame:

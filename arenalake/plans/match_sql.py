@@ -199,3 +199,8 @@ DUPLICATE_DELIVERIES_SQL = " UNION ALL ".join(
     f"sum(c) - count(*) AS extra_rows FROM (SELECT {k}, count(*) AS c FROM {t} GROUP BY {k})"
     for t, k in [("catalog_rows", "row_no"), ("matches", "match_id"), ("picks", "pick_id"), ("commands", "command_id"), ("hits", "hit_id")]
 )
+
+UNPLAYABLE_MATCHES_SQL = ROSTER_CTE + """
+SELECT match_id, CASE WHEN NOT valid THEN 'bad_size' ELSE 'unresolved_name' END AS reason
+FROM validation WHERE match_id NOT IN (SELECT match_id FROM playable)
+"""

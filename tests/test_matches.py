@@ -25,6 +25,7 @@ CASES = [
     (cj.constraint_violations, sql.CONSTRAINT_VIOLATIONS_SQL),
     (mr.late_hit_report, sql.LATE_HIT_REPORT_SQL),
     (mr.duplicate_deliveries, sql.DUPLICATE_DELIVERIES_SQL),
+    (mj.unplayable_matches, sql.UNPLAYABLE_MATCHES_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
