@@ -64,13 +64,12 @@ def resolve_names(names: DataFrame, entities: DataFrame) -> DataFrame:
     ``_``, answered from the shortest-name-first minimum per name length.
     """
     ent = entities.select("id", "name", ascii_lower(F.col("name")).alias("lname"))
-    grams = ent.select(
-        "id", "name", "lname",
-        F.explode(F.array(*[_sized_grams(F.col("lname"), g) for g in GRAM_SIZES])).alias("by_size"),
-    ).select("id", "name", "lname", F.explode("by_size").alias("gg")).select(
-        "id", "name", "lname", F.col("gg.g").alias("g"), F.col("gg.gram").alias("gram")
-    ).dropDuplicates(["id", "g", "gram"])
-    gram_freq = grams.groupBy("g", "gram").agg(F.count(F.lit(1)).alias("freq"))
+    # The index holds (id, gram size, gram) only: carrying the name on every
+    # gram row would grow with the square of the name's length.
+    index = ent.select(
+        "id", F.explode(F.array_distinct(F.concat(*[_sized_grams(F.col("lname"), g) for g in GRAM_SIZES]))).alias("gg")
+    ).select("id", F.col("gg.g").alias("g"), F.col("gg.gram").alias("gram"))
+    gram_freq = index.groupBy("g", "gram").agg(F.count(F.lit(1)).alias("freq"))
 
     pats = names.select("entity_name").distinct().withColumn("lpat", ascii_lower(F.col("entity_name")))
     pats = pats.withColumn("segments", F.split(F.col("lpat"), "[%_]")).withColumn(
@@ -79,15 +78,19 @@ def resolve_names(names: DataFrame, entities: DataFrame) -> DataFrame:
     literal = pats.filter(F.col("g") > 0)
     pat_grams = literal.select(
         "entity_name", "lpat", "g",
-        F.explode(F.flatten(F.transform("segments", lambda s: _ngrams(s, F.col("g"))))).alias("gram"),
-    ).dropDuplicates(["entity_name", "gram"])
+        F.explode(F.array_distinct(F.flatten(F.transform("segments", lambda s: _ngrams(s, F.col("g")))))).alias("gram"),
+    )
     rarest = (
         pat_grams.join(gram_freq, ["g", "gram"], "left")
         .groupBy("entity_name", "lpat", "g")
         .agg(F.min_by(F.struct("g", "gram"), F.coalesce(F.col("freq"), F.lit(0))).alias("pick"))
         .select("entity_name", "lpat", F.col("pick.g").alias("g"), F.col("pick.gram").alias("gram"))
     )
-    candidates = rarest.join(grams, ["g", "gram"], "inner").filter(F.like(F.col("lname"), like_pattern(F.col("lpat"))))
+    candidates = (
+        rarest.join(index, ["g", "gram"], "inner")
+        .join(ent, "id")
+        .filter(F.like(F.col("lname"), like_pattern(F.col("lpat"))))
+    )
     by_literal = candidates.groupBy("entity_name").agg(F.min_by("id", "name").alias("entity_id"))
 
     # Texts made only of wildcards: the smallest name with at least k characters.
