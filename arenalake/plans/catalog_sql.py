@@ -6,7 +6,7 @@ DataFrame code: trimming, missing-value spellings, type names, dedup by name
 and ids in file order.
 """
 
-from ..functions.constants import MISSING_TOKENS, TYPES
+from ..functions.constants import EFFECT_OVERRIDES, MISSING_TOKENS, TYPES
 
 
 def _clean(col: str) -> str:
@@ -159,3 +159,26 @@ ORDER BY b.name
 
 RELEASE_AUDIT_SQL = "SELECT name, 'changed' AS status, anomaly_reason FROM (" + AUDIT_CHANGES_SQL + ") UNION ALL SELECT name, 'missing', anomaly_reason FROM (" + AUDIT_MISSING_SQL + ")"
 
+
+
+def _values(rows) -> str:
+    return ", ".join("(" + ", ".join(f"'{v}'" if isinstance(v, str) else repr(v) for v in row) + ")" for row in rows)
+
+
+_TYPES_VALUES = _values([(t,) for t in TYPES])
+
+
+def _overrides_values() -> str:
+    return _values(EFFECT_OVERRIDES)
+
+
+EFFECT_MULTIPLIER_SQL = CATALOG_CTE + f"""
+, attackers(t) AS (VALUES {_TYPES_VALUES})
+, overrides(a, d, m) AS (VALUES {_overrides_values()})
+, combos AS (SELECT DISTINCT type1, type2 FROM entities)
+SELECT a.t AS attacker_type, c.type1 AS defender_type1, c.type2 AS defender_type2,
+  (coalesce(o1.m, 1.0) * CASE WHEN c.type2 IS NULL THEN 1.0 ELSE coalesce(o2.m, 1.0) END)::DOUBLE AS multiplier
+FROM attackers a CROSS JOIN combos c
+LEFT JOIN overrides o1 ON o1.a = a.t AND o1.d = c.type1
+LEFT JOIN overrides o2 ON o2.a = a.t AND o2.d = c.type2
+"""

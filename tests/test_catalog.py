@@ -27,6 +27,7 @@ CASES = [
     (rj.audit_changes, sql.AUDIT_CHANGES_SQL, False),
     (rj.audit_missing, sql.AUDIT_MISSING_SQL, True),
     (rj.release_audit, sql.RELEASE_AUDIT_SQL, False),
+    (cj.effect_multiplier, sql.EFFECT_MULTIPLIER_SQL, False),
 ]
 
 
