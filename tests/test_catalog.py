@@ -114,3 +114,18 @@ def test_effect_matrix_shape(spark):
     assert eff.count() == 324
     assert eff.agg(F.sum("multiplier")).first()[0] == 349.0
     assert eff.filter(F.col("multiplier") != 1.0).count() == 67
+
+
+def test_negative_limits_mean_no_limit_and_lookup_ignores_unknown_ids(spark, sf001):
+    from arenalake.operators import reports
+    from arenalake.plans import inputs
+
+    ents = inputs.entities(spark, sf001)
+    n = ents.count()
+    assert search.list_entities(ents, -1).count() == n
+    assert search.list_entities(ents, 0).count() == 0
+    all_combos = reports.top_type_combos(ents, -1)
+    assert all_combos.count() >= reports.top_type_combos(ents, 10).count()
+    ids = spark.createDataFrame([(1,), (1,), (2,), (10_000_000_000,)], "id long")
+    got = sorted(r["id"] for r in search.lookup_entities(ents, ids).collect())
+    assert got == [1, 2]
