@@ -41,12 +41,10 @@ def word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
-class WordEncoder:
-    """Encodes texts with a tokenizers file; keeps the ids of up to ``limit`` words, then starts afresh."""
+class WordCache:
+    """Looks up the ids of words; learns up to ``limit`` words, then starts afresh."""
 
-    def __init__(self, path: str, limit: int = 1_000_000):
-        self.library = Tokenizer.from_file(path)
-        self.special = [t.content.encode() for t in self.library.get_added_tokens_decoder().values()]
+    def __init__(self, limit: int = 1_000_000):
         self.limit = limit
         self.forget()
 
@@ -55,22 +53,16 @@ class WordEncoder:
         self.first, self.count = np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
-    def _learn(self, keys: list[int], words: list[str]) -> None:
-        found = self.library.encode(words, is_pretokenized=True, add_special_tokens=False)
-        count = np.bincount(np.array(found.word_ids, np.int64), minlength=len(words))
-        first = len(self.ids) + np.cumsum(count) - count
-        self.place.update(zip(keys, range(len(self.first), len(self.first) + len(keys)), strict=True))
-        self.first, self.count = np.concatenate((self.first, first)), np.concatenate((self.count, count))
-        self.ids = np.concatenate((self.ids, np.array(found.ids, np.uint32)))
+    def starts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Where words begin. Each text's words together cover its bytes."""
+        return word_starts(data, bounds)
 
-    def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts in a row, and where those of each text begin (one more entry: the end)."""
-        raw = data.tobytes()
-        if any(s[:2] in raw for s in self.special):  # such strings span words
-            texts = [raw[a:b].decode() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-            each = [np.array(e.ids, np.uint32) for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
-            return np.concatenate([*each, np.zeros(0, np.uint32)]), np.cumsum([0, *map(len, each)])
-        begins = word_starts(data, bounds)
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in a row, and how many each has."""
+        raise NotImplementedError
+
+    def places(self, data: np.ndarray, begins: np.ndarray) -> np.ndarray:
+        """For each word its place in ``first`` and ``count``."""
         ends = np.append(begins[1:], len(data))[: len(begins)]
         code, keys = pd.factorize(hashes(data, begins, ends))
         if len(self.place) + len(keys) > self.limit:
@@ -79,13 +71,42 @@ class WordEncoder:
         if len(new := np.flatnonzero(at < 0)):
             some = np.zeros(len(keys), np.int64)
             some[code] = np.arange(len(code))  # any place of each word
-            some = some[new]
-            at[new] = len(self.first) + np.arange(len(new))
-            self._learn(keys[new].tolist(), [raw[a:b].decode() for a, b in zip(begins[some].tolist(), ends[some].tolist(), strict=True)])
-        at = at[code]
+            some, raw = some[new], data.tobytes()
+            ids, count = self.encode_words([raw[a:b].decode() for a, b in zip(begins[some].tolist(), ends[some].tolist(), strict=True)])
+            at[new] = np.arange(len(self.first), len(self.first) + len(new))
+            self.place.update(zip(keys[new].tolist(), at[new].tolist(), strict=True))
+            self.first = np.concatenate((self.first, len(self.ids) + np.cumsum(count) - count))
+            self.count = np.concatenate((self.count, count))
+            self.ids = np.concatenate((self.ids, ids))
+        return at[code]
+
+    def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, and where those of each text begin (one more entry: the end)."""
+        begins = self.starts(data, bounds)
+        at = self.places(data, begins)
         count = self.count[at]
-        total = np.append(0, np.cumsum(count))
-        return self.ids[spread(self.first[at], count)], total[np.searchsorted(begins, bounds)]
+        return self.ids[spread(self.first[at], count)], np.append(0, np.cumsum(count))[np.searchsorted(begins, bounds)]
+
+
+class WordEncoder(WordCache):
+    """Encodes texts as the tokenizers library does with the file at ``path``."""
+
+    def __init__(self, path: str, limit: int = 1_000_000):
+        super().__init__(limit)
+        self.library = Tokenizer.from_file(path)
+        self.special = [t.content.encode() for t in self.library.get_added_tokens_decoder().values()]
+
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = self.library.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return np.array(found.ids, np.uint32), np.bincount(np.array(found.word_ids, np.int64), minlength=len(words))
+
+    def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        raw = data.tobytes()
+        if any(s[:2] in raw for s in self.special):  # such strings span words
+            texts = [raw[a:b].decode() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+            each = [np.array(e.ids, np.uint32) for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+            return np.concatenate([*each, np.zeros(0, np.uint32)]), np.cumsum([0, *map(len, each)])
+        return super().encode(data, bounds)
 
 
 @lru_cache(maxsize=2)

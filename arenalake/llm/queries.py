@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arenalake.llm import jaccard_join, line_dedup, packing, secrets, token_files
+from arenalake.llm import jaccard_join, line_dedup, packing, quality, secrets, sentence_pieces, token_counts, token_files
 from arenalake.session import work_folder
 
 
@@ -53,3 +54,36 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Group all documents by a Jaccard similarity of 0.8 over five-word shingles."""
     return jaccard_join.near_duplicates(documents(spark, root), n=5, percent=80)
+
+
+def unseen_label(doc_id: Column) -> Column:
+    """Whether a document's label is kept from training: a third of all, by the checksum of its id."""
+    return F.coalesce(F.crc32(doc_id.cast("string")) % 3 == 1, F.lit(False))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Score all documents with a model of the labels that aren't held out."""
+    docs, held_out = documents(spark, root).select("doc_id", "text"), unseen_label(F.col("doc_id"))
+    model = quality.fit(docs, spark.read.parquet(f"{root}/labels.parquet").filter(~held_out))
+    scores = quality.scored(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Count the tokens of all documents and mark those over 512."""
+    return token_counts.token_counts(documents(spark, root), tokenizer_file("byte_bpe_50k.json"), limit=512)
+
+
+def document_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Encode all documents as sentence pieces, decode them again, and digest both."""
+    model = tokenizer_file("piece_bpe_32k.model")
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = [np.asarray(x.values, "<u4") for x in batch.column("ids")]
+            columns = [pa.array([len(x) for x in ids], pa.int64()), pa.array([zlib.crc32(x) for x in ids], pa.int64()), batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n_pieces", "ids_crc32", "text"])
+
+    back = sentence_pieces.decoded(sentence_pieces.encoded(documents(spark, root), model), model)
+    found = back.mapInArrow(digest, "doc_id long, n_pieces long, ids_crc32 long, text string")
+    return found.select("doc_id", "n_pieces", "ids_crc32", F.sha2("text", 256).alias("decoded_sha256"))
