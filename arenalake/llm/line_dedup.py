@@ -30,7 +30,7 @@ def lines_of(text: Column) -> Column:
 
 
 class LineRuns:
-    """Sorted runs (line, n_docs) under ``folder``; ``line`` is the digest of a line's key."""
+    """Sorted runs (line, n_docs, keeper) under ``folder``; ``line`` is the digest of a line's key, ``keeper`` a document with it."""
 
     def __init__(self, spark: SparkSession, folder: str, min_docs: int, fanout: int = 4):
         self.spark, self.folder, self.min_docs, self.fanout = spark, folder, min_docs, fanout
@@ -48,28 +48,30 @@ class LineRuns:
     def _read(self, paths: list[str]) -> DataFrame:
         return reduce(DataFrame.union, map(self.spark.read.parquet, paths))
 
+    def _merged(self, paths: list[str]) -> DataFrame:
+        return self._read(paths).groupBy("line").agg(F.sum("n_docs").alias("n_docs"), F.min("keeper").alias("keeper"))
+
     def add(self, lines: DataFrame) -> None:
-        """Count a batch's ``lines`` (one row per document and distinct line) as a new run; merge full levels."""
+        """Count a batch's ``lines`` (line, doc_id; one row per document and distinct line) as a new run; merge full levels."""
         if live := [p for level in self.levels for p in level]:
             lines = lines.join(self._read(live).filter(F.col("n_docs") >= self.min_docs).select("line"), "line", "left_anti")
-        self._write(lines.groupBy("line").agg(F.count("*").alias("n_docs")), 0)
+        self._write(lines.groupBy("line").agg(F.count("*").alias("n_docs"), F.min("doc_id").alias("keeper")), 0)
         level = 0
         while level < len(self.levels) and len(self.levels[level]) >= self.fanout:
-            merged = self._read(self.levels[level]).groupBy("line").agg(F.sum("n_docs").alias("n_docs"))
+            merged = self._merged(self.levels[level])
             self.levels[level] = []
             self._write(merged, level + 1)
             level += 1
 
     def frequent(self) -> DataFrame:
         """Lines found in at least ``min_docs`` documents of all batches together."""
-        counts = self._read([p for level in self.levels for p in level])
-        return counts.groupBy("line").agg(F.sum("n_docs").alias("n_docs")).filter(F.col("n_docs") >= self.min_docs).select("line")
+        return self._merged([p for level in self.levels for p in level]).filter(F.col("n_docs") >= self.min_docs)
 
 
-def drop_frequent_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, batches: int = 4) -> DataFrame:
+def drop_frequent_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, batches: int = 4, keep_one: bool = False) -> DataFrame:
     """``docs`` without the lines whose key has ``min_chars`` characters and stands in ``min_docs`` documents.
 
-    Such a line goes from every document and place. The others stay, joined by
+    Such a line goes from every document and place, or with ``keep_one`` from all documents but one. The others stay, joined by
     newlines, in ``text``; ``n_lines`` and ``n_dropped`` are added (and replace
     columns of these names). Null and empty texts are one empty line, so their
     text becomes empty. Rows with one doc_id, null included, count as one document
@@ -83,8 +85,11 @@ def drop_frequent_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1,
     lines = spark.read.schema("doc_id " + docs.schema["doc_id"].dataType.simpleString() + ", line binary, batch int").parquet(f"{folder}/lines")
     runs = LineRuns(spark, f"{folder}/runs", min_docs)
     for i in range(batches):
-        runs.add(lines.filter(F.col("batch") == i).select("line"))
-    drops = lines.join(runs.frequent(), "line").groupBy("doc_id").agg(F.collect_set("line").alias("drops"))
+        runs.add(lines.filter(F.col("batch") == i).select("line", "doc_id"))
+    shared = lines.join(runs.frequent(), "line")
+    if keep_one:
+        shared = shared.filter(~F.col("doc_id").eqNullSafe(F.col("keeper")))
+    drops = shared.groupBy("doc_id").agg(F.collect_set("line").alias("drops"))
     kept = [F.col(f"d.`{c}`") for c in docs.columns if c not in ("text", "n_lines", "n_dropped")]
     every = lines_of(F.col("d.text"))
     stays = F.when(F.col("drops").isNull(), every).otherwise(F.filter(every, lambda x: ~F.array_contains(F.col("drops"), digest(x))))
