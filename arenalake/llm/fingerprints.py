@@ -5,7 +5,7 @@ adds one to a count and its digest to two sums in one cell of every table.
 Subtracting the sketches of two versions leaves only what differs. A cell with
 one paragraph left then shows its digest, which is taken out of its other cells,
 and so on until the sketch is empty. If cells remain, larger sketches are made:
-first of groups of paragraphs, then of more cells for each group that fails.
+for small groups of paragraphs, and with more cells for each group that fails.
 
 Everything here is column expressions, so it runs inside Spark's own plan.
 """
@@ -13,16 +13,17 @@ Everything here is column expressions, so it runs inside Spark's own plan.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TABLES = 3
-#: Cells in each table of the sketch that serves as a fingerprint, and of those that follow.
-WIDTH, WIDER = 4, (8, 16, 64)
+#: Cells in each table: of the sketch that serves as a fingerprint, of one for a group of paragraphs, and of its retries.
+WIDTH, WIDE, WIDER = 3, 4, (8, 32)
 #: Paragraphs of both versions together for each group.
-GROUP = 16
-ROUNDS = 12
+GROUP = 4
+ROUNDS = 8
 
 
 def digests(text: Column) -> Column:
@@ -87,26 +88,49 @@ def peeled(cells: Column, width: int) -> Column:
     return _let(end, lambda s: F.when(~F.exists(s["cells"], lambda c: (c["n"] != 0) | (c["k"] != 0)), s["found"]))
 
 
-def differing(a: Column, b: Column, cells_a: Column, cells_b: Column) -> Column:
-    """How many paragraph digests are in one of ``a`` and ``b`` only, by peeling their sketches, larger ones on failure."""
-    groups = F.ceil((F.size(a) + F.size(b)) / GROUP).cast("int")
-
-    def group(g: Column) -> Column:
-        of = lambda keys: F.filter(keys, lambda k: F.pmod(k, groups) == g)
-
-        def tries(pair: Column) -> Column:
-            made = [F.size(peeled(subtract(sketch(pair["a"], w), sketch(pair["b"], w)), w)) for w in WIDER]
-            # Beyond the largest sketch the digests themselves are compared.
-            return F.coalesce(*(F.when(m >= 0, m) for m in made), F.size(F.array_except(pair["a"], pair["b"])) + F.size(F.array_except(pair["b"], pair["a"])))
-
-        return _let(F.struct(of(a).alias("a"), of(b).alias("b")), tries)
-
-    whole = F.size(peeled(subtract(cells_a, cells_b), WIDTH))
-    parts = F.aggregate(F.sequence(F.lit(0), groups - 1), F.lit(0), lambda total, g: total + group(g))
-    return F.coalesce(F.when(whole >= 0, whole), parts)
+def compared(rows: DataFrame, by: list[str], pairs: dict[str, tuple[str, str]]) -> DataFrame:
+    """``rows`` with a column for each of ``pairs``: how many digests are in only one of the two columns it names.
+
+    ``by`` tells all rows apart. Where ``rows`` are already dealt by some of these
+    columns, nothing is shuffled. The paragraphs of both versions fall into small
+    groups by digest, the same for both; adding one version's and taking away the
+    other's makes the subtracted sketch of each group. One that can't be peeled is
+    made anew with more cells.
+    """
+    signed = lambda keys, n: F.transform(keys, lambda k: F.struct(k.alias("k"), F.lit(n).alias("n")))
+    others = [c for c in rows.columns if c not in (*by, *sum(pairs.values(), ()))]
+    nothing = F.array(F.struct(F.lit(0).cast("long").alias("k"), F.lit(0).alias("n")))
+    sides = [F.struct(F.lit(-1).alias("pair"), F.lit(1).alias("groups"), nothing.alias("keys"))]  # brings the other columns
+    for i, (a, b) in enumerate(pairs.values()):
+        groups = F.ceil((F.size(a) + F.size(b)) / GROUP).cast("int")
+        sides.append(F.struct(F.lit(i).alias("pair"), groups.alias("groups"), F.concat(signed(F.col(a), 1), signed(F.col(b), -1)).alias("keys")))
+    each = rows.select(*by, F.struct(*others).alias("others"), F.explode(F.array(*sides)).alias("s"))
+    each = each.select(*by, F.when(F.col("s.pair") < 0, F.col("others")).alias("others"), "s.pair", "s.groups", F.explode("s.keys").alias("x"))
+    each = each.select(*by, "others", "pair", F.pmod("x.k", "groups").alias("group"), "x.k", "x.n", F.xxhash64("x.k", F.lit(7)).alias("c"), *(_place(F.col("x.k"), t, WIDE).alias(f"at{t}") for t in range(TABLES)))
+    cells = []
+    for t in range(TABLES):
+        for w in range(WIDE):
+            here = lambda value, t=t, w=w: F.when((F.col(f"at{t}") == w) & (F.col("n") != 0), F.col(value)).otherwise(F.lit(0))
+            cells.append(_cell(F.sum(here("n")), F.bit_xor(here("k")), F.bit_xor(here("c"))))
+    found = each.groupBy(*by, "pair", "group").agg(F.any_value("others", F.lit(True)).alias("others"), F.array(*cells).alias("cells"), F.collect_list(F.struct("k", "n")).alias("keys"))
+
+    def table(t: int) -> Column:
+        """The number of paragraphs, if no two meet in table ``t``."""
+        own = [F.col("cells")[t * WIDE + w] for w in range(WIDE)]
+        alone = [(F.abs(c["n"]) == 1) & (c["c"] == F.xxhash64(c["k"], F.lit(7))) for c in own]
+        empty = [(c["n"] == 0) & (c["k"] == 0) for c in own]
+        return F.when(reduce(Column.__and__, [x | y for x, y in zip(alone, empty, strict=True)]), reduce(Column.__add__, [x.cast("int") for x in alone]))
+
+    side = lambda n: F.transform(F.filter("keys", lambda x: x["n"] == n), lambda x: x["k"])
+    larger = [F.array_size(peeled(subtract(sketch(side(1), w), sketch(side(-1), w)), w)) for w in WIDER]
+    last = F.size(F.array_except(side(1), side(-1))) + F.size(F.array_except(side(-1), side(1)))  # beyond the largest sketch
+    apart = F.coalesce(*map(table, range(TABLES)), F.array_size(peeled(F.col("cells"), WIDE)), *larger, last)
+    counted = found.select(*by, "others", "pair", apart.alias("apart")).groupBy(*by)
+    counted = counted.agg(F.any_value("others", F.lit(True)).alias("others"), *(F.sum(F.when(F.col("pair") == i, F.col("apart"))).alias(name) for i, name in enumerate(pairs)))
+    return counted.select(*by, "others.*", *pairs)
 
 
 def likeness(a: Column, b: Column, different: Column) -> Column:
-    """Share of the paragraphs of both versions that they have in common, from 0 to 1."""
-    total = F.size(a) + F.size(b)
+    """Share of the paragraphs of both versions that they have in common, from 0 to 1, by the paragraphs of each."""
+    total = a + b
     return (total - different) / (total + different)
