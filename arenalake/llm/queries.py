@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arenalake.llm import jaccard_join, line_dedup, packing, quality, secrets, sentence_pieces, token_counts, token_files
+from arenalake.llm import jaccard_join, line_dedup, packing, quality, search, secrets, sentence_pieces, token_counts, token_files
 from arenalake.session import work_folder
 
 
@@ -87,3 +87,10 @@ def document_pieces(spark: SparkSession, root: str) -> DataFrame:
     back = sentence_pieces.decoded(sentence_pieces.encoded(documents(spark, root), model), model)
     found = back.mapInArrow(digest, "doc_id long, n_pieces long, ids_crc32 long, text string")
     return found.select("doc_id", "n_pieces", "ids_crc32", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def similar_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best matches among all documents for every document whose id is divisible by 50."""
+    docs = documents(spark, root)
+    asked = docs.filter("doc_id % 50 = 0").select(F.col("doc_id").alias("query_id"), "text")
+    return search.top_documents(docs, asked, k=10)
