@@ -104,30 +104,30 @@ def compared(rows: DataFrame, by: list[str], pairs: dict[str, tuple[str, str]])
     for i, (a, b) in enumerate(pairs.values()):
         groups = F.ceil((F.size(a) + F.size(b)) / GROUP).cast("int")
         sides.append(F.struct(F.lit(i).alias("pair"), groups.alias("groups"), F.concat(signed(F.col(a), 1), signed(F.col(b), -1)).alias("keys")))
-    each = rows.select(*by, F.struct(*others).alias("others"), F.explode(F.array(*sides)).alias("s"))
-    each = each.select(*by, F.when(F.col("s.pair") < 0, F.col("others")).alias("others"), "s.pair", "s.groups", F.explode("s.keys").alias("x"))
-    each = each.select(*by, "others", "pair", F.pmod("x.k", "groups").alias("group"), "x.k", "x.n", F.xxhash64("x.k", F.lit(7)).alias("c"), *(_place(F.col("x.k"), t, WIDE).alias(f"at{t}") for t in range(TABLES)))
+    each = rows.select(*by, F.struct(*others).alias("_others"), F.explode(F.array(*sides)).alias("_s"))
+    each = each.select(*by, F.when(F.col("_s.pair") < 0, F.col("_others")).alias("_others"), F.col("_s.pair").alias("_pair"), F.col("_s.groups").alias("_groups"), F.explode("_s.keys").alias("_x"))
+    each = each.select(*by, "_others", "_pair", F.pmod("_x.k", "_groups").alias("_group"), F.col("_x.k").alias("_k"), F.col("_x.n").alias("_n"), F.xxhash64("_x.k", F.lit(7)).alias("_c"), *(_place(F.col("_x.k"), t, WIDE).alias(f"_at{t}") for t in range(TABLES)))
     cells = []
     for t in range(TABLES):
         for w in range(WIDE):
-            here = lambda value, t=t, w=w: F.when((F.col(f"at{t}") == w) & (F.col("n") != 0), F.col(value)).otherwise(F.lit(0))
-            cells.append(_cell(F.sum(here("n")), F.bit_xor(here("k")), F.bit_xor(here("c"))))
-    found = each.groupBy(*by, "pair", "group").agg(F.any_value("others", F.lit(True)).alias("others"), F.array(*cells).alias("cells"), F.collect_list(F.struct("k", "n")).alias("keys"))
+            here = lambda value, t=t, w=w: F.when((F.col(f"_at{t}") == w) & (F.col("_n") != 0), F.col(value)).otherwise(F.lit(0))
+            cells.append(_cell(F.sum(here("_n")), F.bit_xor(here("_k")), F.bit_xor(here("_c"))))
+    found = each.groupBy(*by, "_pair", "_group").agg(F.any_value("_others", F.lit(True)).alias("_others"), F.array(*cells).alias("_cells"), F.collect_list(F.struct(F.col("_k").alias("k"), F.col("_n").alias("n"))).alias("_keys"))
 
     def table(t: int) -> Column:
         """The number of paragraphs, if no two meet in table ``t``."""
-        own = [F.col("cells")[t * WIDE + w] for w in range(WIDE)]
+        own = [F.col("_cells")[t * WIDE + w] for w in range(WIDE)]
         alone = [(F.abs(c["n"]) == 1) & (c["c"] == F.xxhash64(c["k"], F.lit(7))) for c in own]
         empty = [(c["n"] == 0) & (c["k"] == 0) for c in own]
         return F.when(reduce(Column.__and__, [x | y for x, y in zip(alone, empty, strict=True)]), reduce(Column.__add__, [x.cast("int") for x in alone]))
 
-    side = lambda n: F.transform(F.filter("keys", lambda x: x["n"] == n), lambda x: x["k"])
+    side = lambda n: F.transform(F.filter("_keys", lambda x: x["n"] == n), lambda x: x["k"])
     larger = [F.array_size(peeled(subtract(sketch(side(1), w), sketch(side(-1), w)), w)) for w in WIDER]
     last = F.size(F.array_except(side(1), side(-1))) + F.size(F.array_except(side(-1), side(1)))  # beyond the largest sketch
-    apart = F.coalesce(*map(table, range(TABLES)), F.array_size(peeled(F.col("cells"), WIDE)), *larger, last)
-    counted = found.select(*by, "others", "pair", apart.alias("apart")).groupBy(*by)
-    counted = counted.agg(F.any_value("others", F.lit(True)).alias("others"), *(F.sum(F.when(F.col("pair") == i, F.col("apart"))).alias(name) for i, name in enumerate(pairs)))
-    return counted.select(*by, "others.*", *pairs)
+    apart = F.coalesce(*map(table, range(TABLES)), F.array_size(peeled(F.col("_cells"), WIDE)), *larger, last)
+    counted = found.select(*by, "_others", "_pair", apart.alias("_apart")).groupBy(*by)
+    counted = counted.agg(F.any_value("_others", F.lit(True)).alias("_others"), *(F.sum(F.when(F.col("_pair") == i, F.col("_apart"))).alias(name) for i, name in enumerate(pairs)))
+    return counted.select(*by, "_others.*", *pairs)
 
 
 def likeness(a: Column, b: Column, different: Column) -> Column:
