@@ -34,5 +34,6 @@ def mean_half_up_2(total: Column, count: Column) -> Column:
     """
     total = total.cast("long")
     count = count.cast("long")
-    scaled = F.floor((F.lit(200) * total + count) / (F.lit(2) * count))
+    scaled = (F.lit(200) * total + count)
+    scaled = F.round((scaled - F.pmod(scaled, F.lit(2) * count)) / (F.lit(2) * count))  # a whole quotient
     return F.when(count > 0, (scaled / F.lit(100.0)).cast("double"))

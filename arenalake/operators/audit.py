@@ -11,7 +11,7 @@ from ..functions.stats import STATS
 
 def _half(col: Column) -> Column:
     """A stat halved and rounded down, as the NERF cheat does it."""
-    return F.floor(col / F.lit(2)).cast("long")
+    return F.shiftright(col.cast("long"), 1)
 
 
 def anomaly_reason(is_new: Column, tag: Column, cur, orig) -> Column:

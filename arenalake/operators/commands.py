@@ -112,8 +112,8 @@ def halve_stats(state: DataFrame, cmds: DataFrame) -> DataFrame:
     becomes min(current_hp, hp // 2^k), the same as applying the NERFs in turn.
     """
     s = _count_hits(state, _issuers(cmds, "NERF"), on_issuer_side=False)
-    div = F.expr("shiftleft(CAST(1 AS BIGINT), k)")
-    halved = {c: F.floor(F.col(c) / div).cast("long") for c in STATS}
+    times = F.least(F.col("k"), F.lit(63)).cast("int")
+    halved = {c: F.call_function("shiftright", F.col(c).cast("long"), times) for c in STATS}
     return s.select(
         "match_id", "id", *[halved[c].alias(c) for c in STATS],
         F.least(F.col("current_hp"), halved["hp"]).alias("current_hp"),
@@ -185,7 +185,7 @@ def _godmode(m: Column) -> Column:
 
 def _nerfed(m: Column) -> Column:
     """All six stats halved (rounded down) and the counter capped, all from the old values."""
-    half = {s: F.floor(m[s] / 2).cast("long") for s in STATS}
+    half = {s: F.shiftright(m[s].cast("long"), 1) for s in STATS}
     changed = m
     for s in STATS:
         changed = changed.withField(s, half[s])

@@ -90,7 +90,10 @@ def late_hit_report(hits: DataFrame) -> DataFrame:
 
     ``hits`` holds one row per hit_id, so plain counts are distinct counts.
     """
-    delay = F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(F.col("logged_at").cast("timestamp"))
+    # Wall-clock times are subtracted as they are: a session's time zone may skip or repeat an hour.
+    between = F.col("received_at") - F.col("logged_at")
+    days, hours, minutes, seconds = (F.extract(F.lit(part), between) for part in ("DAY", "HOUR", "MINUTE", "SECOND"))
+    delay = ((days * 24 + hours) * 60 + minutes).cast("long") * 60_000_000 + (seconds * 1_000_000).cast("long")
     return hits.select(F.to_date("logged_at").alias("day"), "hit_id", delay.alias("_us")).groupBy("day").agg(
         F.count(F.lit(1)).alias("hits"),
         F.count_if(F.col("_us") > LATE_AFTER_SECONDS * 1_000_000).alias("late"),
@@ -106,7 +109,7 @@ def entity_damage_taken(replayed: DataFrame, state: DataFrame) -> DataFrame:
         replayed.groupBy("match_id", "target_id").agg(F.count(F.lit(1)).alias("_h"), F.sum("damage").alias("_d"))
         .join(names, ["match_id", "target_id"])
         .groupBy(F.col("target_id").alias("entity_id"))
-        .agg(F.first("name").alias("name"), F.count(F.lit(1)).alias("matches"), F.sum("_h").alias("hits"),
+        .agg(F.min("name").alias("name"), F.count(F.lit(1)).alias("matches"), F.sum("_h").alias("hits"),
              F.sum("_d").alias("damage_taken"))
         .select("entity_id", "name", F.col("matches").cast("long"), F.col("hits").cast("long"), F.col("damage_taken").cast("long"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import catalog as cat
 from ..operators import rosters as ros
 from ..operators import search
-from ..session import work_folder
+from ..session import materialize, work_folder
 from ..sources.store import TableStore
 from . import inputs
 from .inputs import CURRENT_RELEASE
@@ -41,17 +41,20 @@ def constraint_violations(spark: SparkSession, root: str, release: str = CURRENT
 def bootstrap_job(spark: SparkSession, root: str, out: str, release: str = CURRENT_RELEASE) -> DataFrame:
     """Build entities, their baseline snapshot and the effect matrix under ``out``.
 
-    Each table is written as a new version, so a rerun replaces the earlier
-    outputs and a failed run leaves them readable. Returns the entities with
+    The tables are published as one set, so a rerun replaces the earlier outputs
+    together and a run that fails at any point leaves them all readable. Returns the entities with
     current_hp reset to hp.
     """
     store = TableStore(spark, out)
     entities, rejects = cat.ingest_release(inputs.catalog_lines(spark, root), release)
-    written = store.replace("entities", entities)
-    store.replace("catalog_rejects", rejects)
-    store.replace("baseline", cat.snapshot_columns(written))
-    store.replace("effects", cat.effect_matrix(spark))
-    return store.replace("entities", cat.reset_counters(written))
+    ingested = materialize(entities)
+    store.replace_set({
+        "catalog_rejects": rejects,
+        "baseline": cat.snapshot_columns(ingested),
+        "effects": cat.effect_matrix(spark),
+        "entities": cat.reset_counters(ingested),
+    })
+    return store.read("entities")
 
 
 def catalog_bootstrap(spark: SparkSession, root: str, release: str = CURRENT_RELEASE, out: str | None = None) -> DataFrame:

@@ -88,20 +88,19 @@ def match_summary(spark: SparkSession, root: str, out: str | None = None) -> Dat
 def daily_match_upsert_job(spark: SparkSession, root: str, out: str, day: dt.date) -> DataFrame:
     """Process the matches that started on ``day`` and upsert their rows by day.
 
-    Every written table is partitioned by the match's start day; writing with
-    dynamic partition overwrite replaces exactly that day's partition, so a
-    rerun never duplicates rows and other days stay untouched.
+    Every written table is partitioned by the match's start day, and exactly that
+    day's partition is replaced, also by an empty one: a rerun neither repeats
+    rows nor keeps old ones, and other days stay untouched.
     """
     matches = inputs.matches(spark, root).filter(F.to_date("started_at") == F.lit(day))
     ctx = MatchContext(spark, root, matches=matches)
     store = TableStore(spark, out)
-    day_col = F.lit(day).cast("date").alias("day")
     for name, df in match_tables(ctx).items():
-        store.upsert(name, df.select("*", day_col), ["day"])
+        store.replace_partition(name, df, "day", day)
     tables = {name: store.read_keyed(name).filter(F.col("day") == F.lit(day)).drop("day")
               for name in ("rosters", "audit_log", "outcomes")}
     summary = summarize(ctx.matches, ctx.validation, tables, ctx.replayed, ctx.knockouts)
-    store.upsert("match_summary", summary.select("*", day_col), ["day"])
+    store.replace_partition("match_summary", summary, "day", day)
     return store.read_keyed("match_summary").filter(F.col("day") == F.lit(day)).drop("day")
 
 

@@ -36,19 +36,23 @@ def read_catalog_csv(spark: SparkSession, path: str, release: str) -> DataFrame:
     """Raw catalog lines of one CSV catalog file (or folder of files) as ``release``.
 
     Fails when the file is absent or a required header is missing. ``row_no``
-    follows the order of lines in the file: line numbers of a file read in
-    several splits increase with the split's offset. Headers with dots are
+    follows the files by name and the lines within each. A quoted field may hold
+    line breaks and doubled quotes, so one task reads a whole file: deliver large
+    catalogs in several files. Headers with dots are
     renamed before any column is selected, so no dot is parsed as a field path.
     """
     if not file_exists(spark, path):
         raise FileNotFoundError(f"catalog file not found: {path}")
-    raw = spark.read.option("header", True).option("inferSchema", False).option("multiLine", True).csv(path)
+    raw = spark.read.option("header", True).option("inferSchema", False).option("multiLine", True).option("escape", '"').csv(path)
     missing = [h for h in CSV_HEADERS if h not in raw.columns]
     if missing:
         raise ValueError(f"catalog file is missing required columns: {missing}")
-    renamed = raw.withColumnsRenamed(CSV_HEADERS)
+    plain = lambda file: F.regexp_replace(file, "^file:/+", "/")  # Spark writes local paths in two ways
+    files = spark.createDataFrame(list(enumerate(sorted(raw.inputFiles()))), "file_no long, file string").withColumn("file", plain("file"))
+    placed = raw.select("*", plain("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("line"))
+    renamed = placed.join(F.broadcast(files), "file").withColumnsRenamed(CSV_HEADERS)  # one row per file
     return renamed.select(
-        F.monotonically_increasing_id().alias("row_no"),
+        (F.shiftleft("file_no", 33) + F.col("line").bitwiseAND(F.lit((1 << 33) - 1))).alias("row_no"),
         F.lit(release).alias("release"),
         F.lit(None).cast("string").alias("dex_no"),
         *[F.col(c).cast("string") for c in CSV_HEADERS.values()],

@@ -10,13 +10,17 @@ batches replace the rows of the keys they touch.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import materialize
+
 
 class TableStore:
     """Tables under one root folder on any Hadoop-compatible file system."""
@@ -54,10 +58,23 @@ class TableStore:
         writer.parquet(f"{self.location(name)}/{version}")
         return self.read(name)
 
+    def replace_set(self, tables: dict[str, DataFrame]) -> None:
+        """Replace several tables at once: readers see all of the new versions or none.
+
+        The versions count only from the moment that one marker for the set is
+        written, which comes last.
+        """
+        version = f"s-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        for name, df in tables.items():
+            df.write.mode("errorifexists").parquet(f"{self.location(name)}/{version}")
+        path, fs = self._path(f"{self.root}/_sets/{version}")
+        fs.create(path, False).close()
+
     def current_version(self, name: str) -> str | None:
         base = self.location(name)
-        for version in reversed(self._children(base)):
-            if version.startswith("v-") and self._exists(f"{base}/{version}/_SUCCESS"):
+        for version in sorted(self._children(base), key=lambda v: v[2:], reverse=True):
+            marker = f"{base}/{version}/_SUCCESS" if version.startswith("v-") else f"{self.root}/_sets/{version}"
+            if version.startswith(("v-", "s-")) and self._exists(marker):
                 return f"{base}/{version}"
         return None
 
@@ -90,6 +107,18 @@ class TableStore:
             .parquet(self.location(name))
         )
 
+    def replace_partition(self, name: str, df: DataFrame, column: str, value) -> None:
+        """Make ``df`` the rows of ``name`` where ``column`` is ``value``, also when it has none.
+
+        Dynamic overwrite leaves partitions alone for which there are no new
+        rows, so an empty result overwrites the partition itself.
+        """
+        rows = materialize(df)
+        kind = "date" if isinstance(value, dt.date) else "long"
+        self.upsert(name, rows.withColumn(column, F.lit(value).cast(kind)), [column])
+        if rows.isEmpty() and self.has_partition(name, column, value):
+            rows.write.mode("overwrite").parquet(f"{self.location(name)}/{column}={value}")
+
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         self._save_schema(name, df)
         writer = df.write.mode("append")
@@ -117,5 +146,6 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(self.location(name))
 
-    def has_keyed(self, name: str) -> bool:
-        return self._exists(self.location(name))
+    def has_partition(self, name: str, column: str, value) -> bool:
+        """Whether a write of this partition was committed; one that failed leaves no such folder."""
+        return self._exists(f"{self.location(name)}/{column}={value}")

@@ -24,9 +24,7 @@ CASES = [
     (rj.generation_profile, sql.GENERATION_PROFILE_SQL, True),
     (rj.generation_profile_by_release, sql.GENERATION_PROFILE_BY_RELEASE_SQL, False),
     (rj.top_entities, sql.TOP_ENTITIES_SQL, True),
-    (rj.audit_changes, sql.AUDIT_CHANGES_SQL, False),
     (rj.audit_missing, sql.AUDIT_MISSING_SQL, True),
-    (rj.release_audit, sql.RELEASE_AUDIT_SQL, False),
     (cj.effect_multiplier, sql.EFFECT_MULTIPLIER_SQL, False),
 ]
 

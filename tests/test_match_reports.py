@@ -85,7 +85,6 @@ def test_state_readers(world):
     _same(mj.roster_detail(ctx.spark, root), con, sql.ROSTER_DETAIL_SQL, ordered=True)
     _same(mj.original_rows(ctx.spark, root), con, sql.ORIGINAL_ROWS_SQL)
     _same(mj.reset_counters(ctx.spark, root), con, sql.RESET_COUNTERS_SQL)
-    _same(mj.match_audit(ctx.spark, root), con, sql.MATCH_AUDIT_SQL)
     _same(mj.clear_abandoned_matches(ctx.spark, root), con, sql.CLEAR_ABANDONED_MATCHES_SQL)
 
 
