@@ -87,18 +87,27 @@ class _Unseen:
         return True
 
 
-def _classes(n: int, percent: int) -> Callable:
-    """doc_id, key, n_shingles and the first shingles by hash, for counting."""
+def _classes(n: int) -> Callable:
+    """doc_id, key, n_shingles."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            _, where, keys = shingle_sets(batch.column("text"), n)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), pa.array(keys), pa.array(np.diff(where))], ["doc_id", "key", "n_shingles"])
+
+    return run
+
+
+def _holders(n: int) -> Callable:
+    """token, n: every shingle in a part of a task, and how many sets hold it there."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unseen = _Unseen()
         for batch in slices(batches):
             flat, where, keys = shingle_sets(batch.column("text"), n)
-            sizes = np.diff(where)
-            take = np.array([prefix_length(s, percent) if unseen(k) else 0 for s, k in zip(sizes.tolist(), keys.tolist(), strict=True)], np.int64)
-            values = pa.array(flat[spread(where[:-1], take)].view(np.int64))
-            prefix = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(take)).astype(np.int32)), values)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), pa.array(keys), pa.array(sizes), prefix], ["doc_id", "key", "n_shingles", "prefix"])
+            new = np.array([unseen(key) for key in keys.tolist()], bool)
+            tokens, count = np.unique(flat[np.repeat(new, np.diff(where))], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(tokens.view(np.int64)), pa.array(count)], ["token", "n"])
 
     return run
 
@@ -233,8 +242,8 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     repeat a doc_id or text each keep a row. An empty table stays empty.
     """
     spark, docs = docs.sparkSession, docs.select("doc_id", "text")
-    classes = materialize(docs.mapInArrow(_classes(n, percent), "doc_id long, key long, n_shingles long, prefix array<long>"))
-    counted = materialize(classes.select(F.explode("prefix").alias("token")).groupBy("token").agg(F.count("*").alias("n")).filter(F.col("n") > FEW))
+    classes = materialize(docs.mapInArrow(_classes(n), "doc_id long, key long, n_shingles long"))
+    counted = materialize(docs.mapInArrow(_holders(n), "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).filter(F.col("n") > FEW))
     least, total = FEW + 1, 0
     for power, rows in sorted(counted.groupBy(F.floor(F.log2("n"))).count().collect(), reverse=True):
         total += rows
