@@ -165,7 +165,7 @@ def replay_hits(target_hits: DataFrame) -> DataFrame:
         "match_id", "hit_id", "turn_no", F.col("actor_name").alias("actor"), F.col("target_name").alias("target"),
         F.concat(F.col("actor_player"), F.lit(" attacks "), F.col("target_player")).alias("action"), "damage",
         F.greatest(F.lit(0), F.col("target_current_hp") - F.col("_cum")).cast("long").alias("target_hp_after"),
-        "actor_player", "target_player", "target_id",
+        "actor_player", "target_player", "target_id", "target_type1", "target_type2", "actor_id", "actor_type1",
     )
 
 
@@ -173,24 +173,35 @@ REPLAY_COLUMNS = ["match_id", "hit_id", "turn_no", "actor", "target", "action",
 LOG_COLUMNS = ["turn_no", "actor", "target", "action", "damage", "target_hp_after", "note"]
 
 
-def knockout_events(replayed: DataFrame) -> DataFrame:
-    """A fainted row for each replayed hit that leaves its target at zero."""
-    return replayed.filter(F.col("target_hp_after") == 0).select(
-        "match_id", "hit_id", "turn_no", F.col("target").alias("actor"), F.lit(None).cast("string").alias("target"),
+def _fainted() -> list[Column]:
+    """The log columns of a knockout, from those of its hit."""
+    return [
+        F.col("turn_no"), F.col("target").alias("actor"), F.lit(None).cast("string").alias("target"),
         F.concat(F.col("target_player"), F.lit(" member fainted")).alias("action"), F.lit(0).cast("long").alias("damage"),
         F.lit(None).cast("long").alias("target_hp_after"), F.lit(K.NOTE_FAINTED).alias("note"),
-    )
+    ]
 
 
-def battle_log(replayed: DataFrame, labels: DataFrame, knockouts: DataFrame) -> DataFrame:
-    """The numbered event log: each hit with its label, each knockout right after its hit."""
-    hits_rows = replayed.join(labels.select("hit_id", "note"), "hit_id", "left").select(
-        "match_id", "hit_id", F.lit(0).alias("_kind"), *LOG_COLUMNS
+def knockout_events(replayed: DataFrame) -> DataFrame:
+    """A fainted row for each replayed hit that leaves its target at zero."""
+    return replayed.filter(F.col("target_hp_after") == 0).select("match_id", "hit_id", *_fainted())
+
+
+def battle_log(replayed: DataFrame, effects: DataFrame) -> DataFrame:
+    """The numbered event log: each hit with its label, each knockout right after its hit.
+
+    Replayed hits carry the types that a label needs, and a hit makes its own
+    knockout row, so hits already dealt by match are not shuffled or read again.
+    """
+    labelled = pair_multiplier(replayed, effects).withColumn(
+        "note", F.when(F.col("actor_id").isNotNull(), effect_note(F.col("multiplier")))
     )
-    ko_rows = knockouts.select("match_id", "hit_id", F.lit(1).alias("_kind"), *LOG_COLUMNS)
-    order = Window.partitionBy("match_id").orderBy("hit_id", "_kind")
-    return hits_rows.unionByName(ko_rows).select(
-        "match_id", F.row_number().over(order).cast("long").alias("log_id"), *LOG_COLUMNS
+    hit, fainted = F.struct(F.lit(0).alias("kind"), *LOG_COLUMNS), F.struct(F.lit(1).alias("kind"), *_fainted())
+    own = F.when(F.col("target_hp_after") == 0, F.array(hit, fainted)).otherwise(F.array(hit))
+    events = labelled.select("match_id", "hit_id", F.explode(own).alias("event"))
+    order = Window.partitionBy("match_id").orderBy("hit_id", "event.kind")
+    return events.select(
+        "match_id", F.row_number().over(order).cast("long").alias("log_id"), *[F.col(f"event.{c}") for c in LOG_COLUMNS]
     )
 
 

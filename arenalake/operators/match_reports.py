@@ -64,11 +64,11 @@ def cheat_win_rates(cmds: DataFrame, decided: DataFrame) -> DataFrame:
     ).select("code", F.col("sides").cast("long"), F.col("wins").cast("long"), _rate("wins", "sides").alias("win_rate"))
 
 
-def type_pair_damage(replayed: DataFrame, state: DataFrame) -> DataFrame:
-    """Replayed damage by attacker type1 against defender type1."""
-    actors = state.select("match_id", F.col("name").alias("actor"), F.col("type1").alias("attacker_type"))
-    targets = state.select("match_id", F.col("id").alias("target_id"), F.col("type1").alias("defender_type"))
-    rows = replayed.join(actors, ["match_id", "actor"]).join(targets, ["match_id", "target_id"])
+def type_pair_damage(replayed: DataFrame) -> DataFrame:
+    """Replayed damage by attacker type1 against defender type1; hits whose actor is no entity of the match don't count."""
+    rows = replayed.filter(F.col("actor_id").isNotNull()).select(
+        F.col("actor_type1").alias("attacker_type"), F.col("target_type1").alias("defender_type"), "damage"
+    )
     return rows.groupBy("attacker_type", "defender_type").agg(
         F.count(F.lit(1)).alias("hits"), F.sum("damage").alias("total_damage")
     ).select("attacker_type", "defender_type", "hits", "total_damage",

@@ -40,12 +40,13 @@ def _ngrams(text: F.Column, size: F.Column) -> F.Column:
     return F.when(F.char_length(text) >= size, grams).otherwise(F.array().cast("array<string>"))
 
 
-GRAM_SIZES = (1, 2, 3)
+# Longest part of an entity name that is indexed.
+PART_LENGTH = 32
 
 
-def _sized_grams(text: F.Column, size: int) -> F.Column:
-    """The grams of ``text`` as structs (g, gram)."""
-    return F.transform(_ngrams(text, F.lit(size)), lambda s: F.struct(F.lit(size).alias("g"), s.alias("gram")))
+def _parts(text: F.Column) -> F.Column:
+    """The distinct substrings of ``text``, up to PART_LENGTH characters long."""
+    return F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(1), F.lit(PART_LENGTH)), lambda n: _ngrams(text, n))))
 
 
 def resolve_names(names: DataFrame, entities: DataFrame) -> DataFrame:
@@ -56,45 +57,33 @@ def resolve_names(names: DataFrame, entities: DataFrame) -> DataFrame:
     (ASCII case folded, ``%`` and ``_`` wildcards); null when none does.
 
     Comparing every name with every entity would cost names x catalog. Instead
-    each entity name is indexed by its 1-, 2- and 3-character grams. Any match
-    must contain every gram of the longest literal run of the submitted text,
-    so each name is joined only with the entities holding its rarest gram,
-    then checked exactly with LIKE. Texts with no literal character (only
-    wildcards) match every name of at least as many characters as they have
-    ``_``, answered from the shortest-name-first minimum per name length.
+    the smallest name is kept for each part of the entity names, and a submitted
+    text is looked up among the parts: one row a text, however many entities
+    contain it. Texts with wildcards, or longer than any indexed part, meet the
+    entities that hold their longest literal run (as far as parts go) and are
+    checked with LIKE. Texts with no literal character match every name of at
+    least as many characters as they have ``_``, answered from the smallest
+    name of each length.
     """
-    ent = entities.select("id", "name", ascii_lower(F.col("name")).alias("lname"))
-    # The index holds (id, gram size, gram) only: carrying the name on every
-    # gram row would grow with the square of the name's length.
-    index = ent.select(
-        "id", F.explode(F.array_distinct(F.concat(*[_sized_grams(F.col("lname"), g) for g in GRAM_SIZES]))).alias("gg")
-    ).select("id", F.col("gg.g").alias("g"), F.col("gg.gram").alias("gram"))
-    gram_freq = index.groupBy("g", "gram").agg(F.count(F.lit(1)).alias("freq"))
+    ent = entities.select("id", "name")
+    index = ent.select("id", "name", F.explode(_parts(ascii_lower(F.col("name")))).alias("part"))
+    smallest = index.groupBy("part").agg(F.min_by("id", "name").alias("entity_id"))
 
     pats = names.select("entity_name").distinct().withColumn("lpat", ascii_lower(F.col("entity_name")))
-    pats = pats.withColumn("segments", F.split(F.col("lpat"), "[%_]")).withColumn(
-        "g", F.least(F.lit(max(GRAM_SIZES)), F.array_max(F.transform("segments", lambda s: F.char_length(s))))
-    )
-    literal = pats.filter(F.col("g") > 0)
-    pat_grams = literal.select(
-        "entity_name", "lpat", "g",
-        F.explode(F.array_distinct(F.flatten(F.transform("segments", lambda s: _ngrams(s, F.col("g")))))).alias("gram"),
-    )
-    rarest = (
-        pat_grams.join(gram_freq, ["g", "gram"], "left")
-        .groupBy("entity_name", "lpat", "g")
-        .agg(F.min_by(F.struct("g", "gram"), F.coalesce(F.col("freq"), F.lit(0))).alias("pick"))
-        .select("entity_name", "lpat", F.col("pick.g").alias("g"), F.col("pick.gram").alias("gram"))
-    )
-    candidates = (
-        rarest.join(index, ["g", "gram"], "inner")
-        .join(ent, "id")
-        .filter(F.like(F.col("lname"), like_pattern(F.col("lpat"))))
+    runs = F.transform(F.split("lpat", "[%_]"), lambda s: F.struct(F.char_length(s).alias("n"), s.alias("run")))
+    pats = pats.withColumn("part", F.substring(F.array_max(runs)["run"], 1, PART_LENGTH))
+    literal, whole = pats.filter(F.col("part") != ""), F.col("part") == F.col("lpat")
+    looked_up = literal.filter(whole).join(smallest, "part").select("entity_name", "entity_id")
+    compared = (
+        literal.filter(~whole)
+        .join(index, "part")
+        .filter(F.like(ascii_lower(F.col("name")), like_pattern(F.col("lpat"))))
+        .groupBy("entity_name")
+        .agg(F.min_by("id", "name").alias("entity_id"))
     )
-    by_literal = candidates.groupBy("entity_name").agg(F.min_by("id", "name").alias("entity_id"))
 
     # Texts made only of wildcards: the smallest name with at least k characters.
-    wild = pats.filter(F.col("g").isNull() | (F.col("g") <= 0)).select(
+    wild = pats.filter(F.col("part") == "").select(
         "entity_name", (F.char_length("lpat") - F.char_length(F.regexp_replace("lpat", "_", ""))).alias("k")
     )
     by_length = ent.groupBy(F.char_length("name").alias("len")).agg(F.min_by("id", "name").alias("id"), F.min("name").alias("name"))
@@ -103,7 +92,7 @@ def resolve_names(names: DataFrame, entities: DataFrame) -> DataFrame:
         .groupBy("entity_name")
         .agg(F.min_by("id", "name").alias("entity_id"))
     )
-    found = by_literal.unionByName(wild_ids)
+    found = looked_up.unionByName(compared).unionByName(wild_ids)
     return pats.select("entity_name").join(found, "entity_name", "left").select(
         "entity_name", F.col("entity_id").cast("long").alias("entity_id")
     )

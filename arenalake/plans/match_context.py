@@ -151,7 +151,8 @@ class MatchContext:
 
     @cached_property
     def replayed(self) -> DataFrame:
-        return bat.replay_hits(self.target_hits)
+        """Replayed hits, dealt by match once for the windows over targets and over the event log."""
+        return bat.replay_hits(self.target_hits.repartition("match_id"))
 
     @cached_property
     def labels(self) -> DataFrame:
@@ -163,7 +164,7 @@ class MatchContext:
 
     @cached_property
     def event_log(self) -> DataFrame:
-        return bat.battle_log(self.replayed, self.labels, self.knockouts)
+        return bat.battle_log(self.replayed, self.effects)
 
     @cached_property
     def outcomes(self) -> DataFrame:

@@ -35,8 +35,7 @@ def cheat_win_rates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def type_pair_damage(spark: SparkSession, root: str) -> DataFrame:
-    ctx = MatchContext(spark, root)
-    return rep.type_pair_damage(ctx.replayed, ctx.state)
+    return rep.type_pair_damage(MatchContext(spark, root).replayed)
 
 
 def damage_check(spark: SparkSession, root: str) -> DataFrame:
@@ -78,9 +77,7 @@ def approx_top_picked(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
 
 
 def approx_damage_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    ctx = MatchContext(spark, root)
-    types = ctx.state.select("match_id", F.col("id").alias("target_id"), F.col("type1").alias("defender_type"))
-    rows = ctx.replayed.join(types, ["match_id", "target_id"])
+    rows = MatchContext(spark, root).replayed.withColumnRenamed("target_type1", "defender_type")
     return sketches.approx_quantiles(rows, "defender_type", "damage")
 
 

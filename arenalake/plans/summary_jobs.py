@@ -44,17 +44,16 @@ def match_tables(ctx: MatchContext) -> dict[str, DataFrame]:
     }
 
 
-def summarize(matches: DataFrame, validation: DataFrame, tables: dict[str, DataFrame], replayed: DataFrame,
-              knockouts: DataFrame) -> DataFrame:
+def summarize(matches: DataFrame, validation: DataFrame, tables: dict[str, DataFrame], replayed: DataFrame) -> DataFrame:
     """One row per match from the written tables (zero counts when nothing applies)."""
     playable = tables["rosters"].select("match_id").distinct().withColumn("playable", F.lit(True))
     applied = tables["audit_log"].groupBy("match_id").agg(F.count(F.lit(1)).alias("commands_applied"))
     hit_stats = replayed.groupBy("match_id").agg(
         F.count(F.lit(1)).alias("hits"),
+        F.count_if(F.col("target_hp_after") == 0).alias("knockouts"),
         F.sum(F.when(F.col("actor_player") == K.PLAYER_1, F.col("damage")).otherwise(0)).alias("p1_damage"),
         F.sum(F.when(F.col("actor_player") == K.PLAYER_2, F.col("damage")).otherwise(0)).alias("p2_damage"),
     )
-    kos = knockouts.groupBy("match_id").agg(F.count(F.lit(1)).alias("knockouts"))
     joined = (
         matches.select("match_id", "status")
         .join(validation.select("match_id", "valid"), "match_id", "left")
@@ -62,7 +61,6 @@ def summarize(matches: DataFrame, validation: DataFrame, tables: dict[str, DataF
         .join(tables["outcomes"], "match_id", "left")
         .join(applied, "match_id", "left")
         .join(hit_stats, "match_id", "left")
-        .join(kos, "match_id", "left")
     )
     zero = F.lit(0).cast("long")
     return joined.select(
@@ -77,7 +75,7 @@ def match_summary_job(spark: SparkSession, root: str, out: str) -> DataFrame:
     ctx = MatchContext(spark, root)
     store = TableStore(spark, out)
     written = {name: store.replace(name, df) for name, df in match_tables(ctx).items()}
-    summary = summarize(ctx.matches, ctx.validation, written, ctx.replayed, ctx.knockouts)
+    summary = summarize(ctx.matches, ctx.validation, written, ctx.replayed)
     return store.replace("match_summary", summary)
 
 
@@ -99,7 +97,7 @@ def daily_match_upsert_job(spark: SparkSession, root: str, out: str, day: dt.dat
         store.replace_partition(name, df, "day", day)
     tables = {name: store.read_keyed(name).filter(F.col("day") == F.lit(day)).drop("day")
               for name in ("rosters", "audit_log", "outcomes")}
-    summary = summarize(ctx.matches, ctx.validation, tables, ctx.replayed, ctx.knockouts)
+    summary = summarize(ctx.matches, ctx.validation, tables, ctx.replayed)
     store.replace_partition("match_summary", summary, "day", day)
     return store.read_keyed("match_summary").filter(F.col("day") == F.lit(day)).drop("day")
 

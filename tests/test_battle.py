@@ -94,3 +94,12 @@ def test_event_log_orders_knockouts_after_their_hit(battle):
             if cur["note"] == "Fainted":
                 assert prev["target"] == cur["actor"] and prev["target_hp_after"] == 0
     assert len(log) == ctx.replayed.count() + ctx.knockouts.count()
+
+
+def test_event_log_notes_are_the_hits_labels(battle):
+    ctx, _ = battle
+    labels = ctx.replayed.join(ctx.labels.select("hit_id", "note"), "hit_id", "left")
+    key = ["match_id", "turn_no", "actor", "target", "damage", "target_hp_after", "note"]
+    logged = ctx.event_log.filter(~F.col("note").eqNullSafe("Fainted")).select(*key)
+    assert logged.exceptAll(labels.select(*key)).isEmpty()
+    assert labels.select(*key).exceptAll(logged).isEmpty()

@@ -86,9 +86,9 @@ def test_search_folds_ascii_only_and_keeps_wildcards(spark):
 
 def test_resolve_names_matches_brute_force(spark):
     ents = spark.createDataFrame(
-        [(1, "Badaravi"), (2, "December"), (3, "Ember"), (4, "x%y"), (5, "a\\b"), (6, "Ab")], "id long, name string"
+        [(1, "Badaravi"), (2, "December"), (3, "Ember"), (4, "x%y"), (5, "a\\b"), (6, "Ab"), (7, "x" * 40), (8, "x" * 36 + "y")], "id long, name string"
     )
-    texts = ["Badaravi", "EMBER", "m_er", "", "__", "zzz", "Ba", "%", "\\", "a\\", "______", "_________", "b", "Ember "]
+    texts = ["Badaravi", "EMBER", "m_er", "", "__", "zzz", "Ba", "%", "\\", "a\\", "______", "_________", "b", "Ember ", "x" * 40, "x" * 41, "x" * 33 + "_y"]
     names = spark.createDataFrame([(t,) for t in texts], "entity_name string")
     got = {r["entity_name"]: r["entity_id"] for r in ros.resolve_names(names, ents).collect()}
 

@@ -47,7 +47,7 @@ def _same(df, con, query, ordered=False):
 
 def test_type_pair_damage(world):
     _, ctx, con = world
-    _same(rep.type_pair_damage(ctx.replayed, ctx.state), con, sql.TYPE_PAIR_DAMAGE_SQL)
+    _same(rep.type_pair_damage(ctx.replayed), con, sql.TYPE_PAIR_DAMAGE_SQL)
 
 
 def test_entity_damage_taken(world):

@@ -34,6 +34,18 @@ def test_hits_are_shuffled_once_by_match(spark, sf001):
     assert plan.count("REPARTITION_BY_COL") == 1
 
 
+def test_event_log_reads_and_shuffles_resolved_hits_once(spark, sf001):
+    ctx = MatchContext(spark, sf001)
+    ctx.resolved_hits.count()
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(ctx.event_log)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("FileScan parquet") == 1
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_release_filter_and_column_pruning_reach_the_scan(spark, sf001):
     plan = _plan(catalog_jobs.entity_totals(spark, sf001))
     assert "EqualTo(release,2026.2)" in plan
