@@ -85,8 +85,8 @@ class TableStore:
         return self.spark.read.parquet(path)
 
     # -- keyed tables --------------------------------------------------------
-    def _save_schema(self, name: str, df: DataFrame) -> None:
-        """Keep the table's schema beside its files, so an empty table can be read."""
+    def create(self, name: str, df: DataFrame) -> None:
+        """Make an empty table with the schema of ``df``, unless there is one; the schema is kept beside the files."""
         path = f"{self.location(name)}/_schema.json"
         if self._exists(path):
             return
@@ -99,7 +99,7 @@ class TableStore:
 
     def upsert(self, name: str, df: DataFrame, partition_by: list[str]) -> None:
         """Replace the partitions of ``name`` that ``df`` has rows for; keep the others."""
-        self._save_schema(name, df)
+        self.create(name, df)
         (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -120,7 +120,7 @@ class TableStore:
             rows.write.mode("overwrite").parquet(f"{self.location(name)}/{column}={value}")
 
     def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
-        self._save_schema(name, df)
+        self.create(name, df)
         writer = df.write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
