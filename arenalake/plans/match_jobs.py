@@ -119,9 +119,11 @@ def command_apply(spark: SparkSession, root: str, out: str | None = None) -> Dat
 
 
 def command_audit_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Audit rows of every applied command, appended to the audit table and read back ordered."""
-    store = TableStore(spark, out or work_folder(spark, "command_audit_log"))
-    store.append("audit_log", MatchContext(spark, root).audit)
+    """Audit rows of every applied command, appended to the audit table and read back ordered; rows it has stay single."""
+    store, audit = TableStore(spark, out or work_folder(spark, "command_audit_log")), MatchContext(spark, root).audit
+    store.create("audit_log", audit)
+    known = store.read_keyed("audit_log").select("match_id", "audit_id")
+    store.append("audit_log", audit.join(known, ["match_id", "audit_id"], "left_anti").select(audit.columns))
     return store.read_keyed("audit_log").orderBy("match_id", "audit_id")
 
 
