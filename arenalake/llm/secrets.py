@@ -1,7 +1,10 @@
 """Find credentials in texts: fixed patterns, and values that would take long to guess.
 
 The guess cost of a value is that of its cheapest split into words, dates,
-repeats, keyboard walks and characters to try out, in bits. A value that follows
+repeats, keyboard walks and characters to try out, in bits. Each character to try
+out is one of all kinds that the value mixes, upper and lower case apart, unless
+letters read like a word. So eight random characters count as hard to guess, and
+a word of eight letters doesn't. A value that follows
 a word such as ``password`` and costs at least ``MIN_BITS`` is reported even
 where the fixed patterns miss it or stop inside it.
 """
@@ -19,7 +22,7 @@ from pyspark.sql import DataFrame
 
 from arenalake.llm.textbytes import slices
 
-MIN_BITS = 40.0
+MIN_BITS = 39.5
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
@@ -34,8 +37,14 @@ WORDS = {w: i + 1 for i, w in enumerate(
     "password pass admin welcome login letmein secret master test user root guest hello monkey dragon sunshine princess football baseball "
     "shadow superman batman summer winter spring autumn love changeme default example demo sample token value your none null true false".split()
 )}
-WALKS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz")
+WALKS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz", "1qaz2wsx3edc4rfv5tgb6yhn7ujm")
 PLAIN = str.maketrans("@4301$5!7", "aaeoissit")
+#: Pairs of letters that are common in words.
+PAIRS = frozenset(
+    "th he in er an re nd at on nt ha es st en ed to it ou ea hi is or ti as te et ng of al de se le sa si ar ve ra ld ur io co me ri ro ic ne ce li ch ll "
+    "be ma om ca el ta la ns di fo ho pe ec pr no ct us ac ot il tr ly nc ut ss so rs un lo wa ge ie wh ee wi em ad ol rt po we na ul ni ts mo ow pa im mi "
+    "ai sh ir su id os iv ia am fi ci vi pl ig tu ev ry mp fe bl ab gh ty op wo ay ex ke fr oo av ag if ap gr od bo sp rd do uc bu qu ui tc ck ep tt ph".split()
+)
 DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:0[1-9]|[12]\d|3[01]))?")
 
 
@@ -44,6 +53,19 @@ def _tried(char: str) -> float:
     return log2(10 if char.isdigit() else 26 if char.isalpha() else 33)
 
 
+def _alphabet(value: str) -> float:
+    """Bits for one character of a value with letters, found by trying all kinds that it mixes, digits among them."""
+    return log2(10 + 26 * (value != value.upper()) + 26 * (value != value.lower()) + 33 * (not value.isalnum()))
+
+
+def _wordlike(part: str) -> bool:
+    """Whether ``part`` is letters in the case of a word, and most pairs of them are common."""
+    if not part.isalpha() or part[1:] not in (part[1:].lower(), part.upper()[1:]):
+        return False
+    low = part.lower()
+    return sum(low[i : i + 2] in PAIRS for i in range(len(low) - 1)) >= 0.55 * (len(low) - 1)
+
+
 def _walk(part: str) -> bool:
     return any(part in row or part in row[::-1] for row in WALKS)
 
@@ -53,9 +75,10 @@ def guess_bits(value: str) -> float:
     """Bits of the cheapest split of ``value``; each part after the first costs one more."""
     low = value.lower()
     plain = low.translate(PLAIN)
+    mixed = _alphabet(value) if any(map(str.isalpha, value)) else 0.0
     best = [0.0] + [float("inf")] * len(value)
     for end in range(1, len(value) + 1):
-        best[end] = best[end - 1] + _tried(value[end - 1])
+        best[end] = best[end - 1] + max(mixed, _tried(value[end - 1]))
         for begin in range(max(0, end - 16), end - 2):
             part, bits = low[begin:end], float("inf")
             if rank := WORDS.get(part) or WORDS.get(plain[begin:end]):
@@ -69,6 +92,9 @@ def guess_bits(value: str) -> float:
                     if part == part[:unit] * (len(part) // unit) and len(part) % unit == 0:
                         bits = sum(map(_tried, part[:unit])) + log2(len(part) // unit)
                         break
+                else:
+                    if len(part) > 6 and _wordlike(value[begin:end]):
+                        bits = sum(map(_tried, part))
             best[end] = min(best[end], best[begin] + bits + (begin > 0))
     return best[-1]
 
