@@ -52,10 +52,10 @@ class LineRuns:
         return self._read(paths).groupBy("line").agg(F.sum("n_docs").alias("n_docs"), F.min("keeper").alias("keeper"))
 
     def add(self, lines: DataFrame) -> None:
-        """Count a batch's ``lines`` (line, doc_id; one row per document and distinct line) as a new run; merge full levels."""
+        """Count a batch's ``lines`` (line, doc_id; repeated rows count once) as a new run; merge full levels."""
         if live := [p for level in self.levels for p in level]:
             lines = lines.join(self._read(live).filter(F.col("n_docs") >= self.min_docs).select("line"), "line", "left_anti")
-        self._write(lines.groupBy("line").agg(F.count("*").alias("n_docs"), F.min("doc_id").alias("keeper")), 0)
+        self._write(lines.select("line", "doc_id").distinct().groupBy("line").agg(F.count("*").alias("n_docs"), F.min("doc_id").alias("keeper")), 0)
         level = 0
         while level < len(self.levels) and len(self.levels[level]) >= self.fanout:
             merged = self._merged(self.levels[level])
