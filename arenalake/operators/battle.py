@@ -4,10 +4,15 @@ Hits name entities by name; within a match, names identify the entities of
 its post-command state, so every join here is on (match_id, name) or
 (match_id, id). Per-match groups are small, so windows partitioned by match
 or by (match, target) never concentrate a popular entity in one task.
+
+``versions`` names further key columns of the state (a release, a date): each
+match is then replayed once for each of their values, in the same pass.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,12 +23,12 @@ from ..sources.schemas import HITS
 LOOKUP_FIELDS = ["id", "current_hp", "type1", "type2", "attack", "defense", "speed"]
 
 
-def members_by_match(state: DataFrame) -> DataFrame:
+def members_by_match(state: DataFrame, versions: Sequence[str] = ()) -> DataFrame:
     """One row per match with its state entities as an array (a bounded set)."""
-    return state.groupBy("match_id").agg(F.collect_list(F.struct("name", *LOOKUP_FIELDS)).alias("_members"))
+    return state.groupBy("match_id", *versions).agg(F.collect_list(F.struct("name", *LOOKUP_FIELDS)).alias("_members"))
 
 
-def resolve_entities(hits: DataFrame, state: DataFrame) -> DataFrame:
+def resolve_entities(hits: DataFrame, state: DataFrame, versions: Sequence[str] = ()) -> DataFrame:
     """Hits with the actor's and the target's state fields (``actor_*``, ``target_*``).
 
     The lookup joins on match_id alone against one row per match, so hits that
@@ -31,7 +36,7 @@ def resolve_entities(hits: DataFrame, state: DataFrame) -> DataFrame:
     later per-match and per-target windows reuse that partitioning. A name that
     matches no entity of the match leaves the fields null.
     """
-    joined = hits.join(members_by_match(state), "match_id", "left")
+    joined = hits.join(members_by_match(state, versions), "match_id", "left")
 
     def find(name: Column) -> Column:
         return F.get(F.filter(F.coalesce(F.col("_members"), F.array()), lambda m: m["name"] == name), 0)
@@ -39,6 +44,7 @@ def resolve_entities(hits: DataFrame, state: DataFrame) -> DataFrame:
     out = joined.withColumn("_t", find(F.col("target_name"))).withColumn("_a", find(F.col("actor_name")))
     return out.select(
         *hits.columns,
+        *versions,
         *[F.col("_t")[f].alias(f"target_{f}") for f in LOOKUP_FIELDS],
         *[F.col("_a")[f].alias(f"actor_{f}") for f in LOOKUP_FIELDS],
     )
@@ -80,14 +86,16 @@ def _matchups(resolved: DataFrame, effects: DataFrame) -> DataFrame:
     return pair_multiplier(both, effects)
 
 
+def scored_hits(resolved: DataFrame, effects: DataFrame) -> DataFrame:
+    """Resolved hits with a roll whose actor and target are state entities, with ``expected_damage``."""
+    scored = _matchups(resolved.filter(F.col("roll").isNotNull()), effects)
+    damage = expected_damage(F.col("actor_attack"), F.col("target_defense"), F.col("multiplier"), F.col("roll"))
+    return scored.withColumn("expected_damage", damage)
+
+
 def score_matchups(resolved: DataFrame, effects: DataFrame) -> DataFrame:
     """Expected damage of each hit with a roll whose actor and target are state entities."""
-    scored = _matchups(resolved.filter(F.col("roll").isNotNull()), effects)
-    return scored.select(
-        "hit_id", "match_id", "multiplier",
-        expected_damage(F.col("actor_attack"), F.col("target_defense"), F.col("multiplier"), F.col("roll")).alias("expected_damage"),
-        "damage",
-    )
+    return scored_hits(resolved, effects).select("hit_id", "match_id", "multiplier", "expected_damage", "damage")
 
 
 def effect_note(multiplier: Column) -> Column:
@@ -140,14 +148,14 @@ def damaging_hits(resolved: DataFrame) -> DataFrame:
     return with_target(resolved.filter(F.col("damage").isNotNull()))
 
 
-def apply_damage(state: DataFrame, target_hits: DataFrame) -> DataFrame:
+def apply_damage(state: DataFrame, target_hits: DataFrame, versions: Sequence[str] = ()) -> DataFrame:
     """current_hp minus all damage taken in the match, never below zero.
 
     Damage is summed per (match, target) before the join, a map-side combined
     aggregate, so the order of hits does not matter.
     """
-    taken = target_hits.groupBy("match_id", F.col("target_id").alias("id")).agg(F.sum("damage").alias("_taken"))
-    return state.join(taken, ["match_id", "id"], "left").withColumn(
+    taken = target_hits.groupBy("match_id", *versions, F.col("target_id").alias("id")).agg(F.sum("damage").alias("_taken"))
+    return state.join(taken, ["match_id", *versions, "id"], "left").withColumn(
         "current_hp", F.greatest(F.lit(0), F.col("current_hp") - F.coalesce(F.col("_taken"), F.lit(0))).cast("long")
     ).drop("_taken")
 
@@ -218,13 +226,13 @@ def active_member(rosters: DataFrame, damaged: DataFrame) -> DataFrame:
     )
 
 
-def match_outcomes(rosters: DataFrame, damaged: DataFrame) -> DataFrame:
+def match_outcomes(rosters: DataFrame, damaged: DataFrame, versions: Sequence[str] = ()) -> DataFrame:
     """Winner of each match with rosters: Player 2 when Player 1 has nobody standing
     (tested first), Player 1 when Player 2 has nobody, else null (undecided)."""
     joined = rosters.join(
-        damaged.select("match_id", F.col("id").alias("entity_id"), "current_hp"), ["match_id", "entity_id"], "left"
+        damaged.select("match_id", *versions, F.col("id").alias("entity_id"), "current_hp"), ["match_id", *versions, "entity_id"], "left"
     )
-    alive = joined.groupBy("match_id").agg(
+    alive = joined.groupBy("match_id", *versions).agg(
         F.max(F.when(F.col("player_name") == K.PLAYER_1, F.coalesce(F.col("current_hp") > 0, F.lit(False)))).alias("p1"),
         F.max(F.when(F.col("player_name") == K.PLAYER_2, F.coalesce(F.col("current_hp") > 0, F.lit(False)))).alias("p2"),
     )
@@ -232,7 +240,7 @@ def match_outcomes(rosters: DataFrame, damaged: DataFrame) -> DataFrame:
         F.when(~F.coalesce(F.col("p1"), F.lit(False)), F.lit(K.PLAYER_2))
         .when(~F.coalesce(F.col("p2"), F.lit(False)), F.lit(K.PLAYER_1))
     )
-    return alive.select("match_id", winner.alias("winner"))
+    return alive.select("match_id", *versions, winner.alias("winner"))
 
 
 def clear_matches(table: DataFrame, matches_to_clear: DataFrame) -> DataFrame:

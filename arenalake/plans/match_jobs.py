@@ -13,7 +13,7 @@ from ..operators import rosters as ros
 from ..operators.catalog import reset_counters as reset
 from ..operators.catalog import snapshot_columns
 from ..operators.search import original_rows as originals
-from ..session import work_folder
+from ..session import materialize, work_folder
 from ..sources.store import TableStore
 from . import inputs
 from .match_context import MatchContext
@@ -119,12 +119,23 @@ def command_apply(spark: SparkSession, root: str, out: str | None = None) -> Dat
 
 
 def command_audit_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Audit rows of every applied command, appended to the audit table and read back ordered; rows it has stay single."""
-    store, audit = TableStore(spark, out or work_folder(spark, "command_audit_log")), MatchContext(spark, root).audit
+    """Audit rows of every applied command, kept in the audit table and read back ordered.
+
+    The table lies in partitions by the day a match started. A run replaces the
+    days on which anything changed, so a command that arrives late takes its
+    place among the others, and a run without news writes nothing.
+    """
+    store, ctx = TableStore(spark, out or work_folder(spark, "command_audit_log")), MatchContext(spark, root)
+    days = ctx.matches.select("match_id", F.to_date("started_at").alias("day"))
+    audit = materialize(ctx.audit.join(days, "match_id"))
     store.create("audit_log", audit)
-    known = store.read_keyed("audit_log").select("match_id", "audit_id")
-    store.append("audit_log", audit.join(known, ["match_id", "audit_id"], "left_anti").select(audit.columns))
-    return store.read_keyed("audit_log").orderBy("match_id", "audit_id")
+    known = store.read_keyed("audit_log").select(audit.columns)
+    changed = [r["day"] for r in audit.exceptAll(known).union(known.exceptAll(audit)).select("day").distinct().collect()]
+    rows = audit.filter(F.col("day").isin(changed)).repartition("day")
+    store.upsert("audit_log", rows, ["day"])
+    for day in set(changed) - {r["day"] for r in rows.select("day").distinct().collect()}:
+        store.replace_partition("audit_log", rows.limit(0).drop("day"), "day", day)
+    return store.read_keyed("audit_log").drop("day").orderBy("match_id", "audit_id")
 
 
 def original_rows(spark: SparkSession, root: str) -> DataFrame:
