@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import zlib
 from collections.abc import Iterator
@@ -11,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arenalake.llm import jaccard_join, line_dedup, packing, quality, search, secrets, sentence_pieces, token_counts, token_files
+from arenalake.llm import jaccard_join, line_dedup, packing, quality, search, secrets, sentence_pieces, token_counts, token_files, vector_codes
 from arenalake.session import work_folder
 
 
@@ -94,3 +95,10 @@ def similar_texts(spark: SparkSession, root: str) -> DataFrame:
     docs = documents(spark, root)
     asked = docs.filter("doc_id % 50 = 0").select(F.col("doc_id").alias("query_id"), "text")
     return search.top_documents(docs, asked, k=10)
+
+
+def vector_codes_of_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Compress all embeddings to codes of eight parts, with the digest of the codebooks on every row."""
+    codes, books = vector_codes.compressed(spark.read.parquet(f"{root}/embeddings.parquet"))
+    digest = hashlib.sha256((books.text if books else "").encode()).hexdigest()
+    return codes.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
