@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arenalake.llm import jaccard_join, line_dedup, packing, quality, search, secrets, sentence_pieces, token_counts, token_files, vector_codes
+from arenalake.llm import jaccard_join, line_dedup, packing, quality, search, secrets, sentence_pieces, token_counts, token_files, toxicity, vector_codes
 from arenalake.session import work_folder
 
 
@@ -102,3 +102,11 @@ def vector_codes_of_embeddings(spark: SparkSession, root: str) -> DataFrame:
     codes, books = vector_codes.compressed(spark.read.parquet(f"{root}/embeddings.parquet"))
     digest = hashlib.sha256((books.text if books else "").encode()).hexdigest()
     return codes.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Score all documents with a model of the labels that aren't held out; 0.7 and more counts as toxic."""
+    docs, held_out = documents(spark, root).select("doc_id", "text"), unseen_label(F.col("doc_id"))
+    model = toxicity.fit(docs, spark.read.parquet(f"{root}/labels.parquet").filter(~held_out))
+    scores = toxicity.scored(docs, model, "score")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
