@@ -33,6 +33,8 @@ MOST_COUNTED = 1_000_000
 #: Candidate sets whose keys may be broadcast (16 bytes each).
 SMALL_TABLE = 1_000_000
 SEEN = 1_000_000
+#: Text bytes whose shingles a worker holds at once.
+SLICE = 1 << 20
 ORDERS = (0x5851F42D4C957F2D, 0x14057B7EF767814F)
 
 
@@ -91,7 +93,7 @@ def _classes(n: int) -> Callable:
     """doc_id, key, n_shingles."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SLICE):
             _, where, keys = shingle_sets(batch.column("text"), n)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), pa.array(keys), pa.array(np.diff(where))], ["doc_id", "key", "n_shingles"])
 
@@ -103,7 +105,7 @@ def _holders(n: int) -> Callable:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unseen = _Unseen()
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SLICE):
             flat, where, keys = shingle_sets(batch.column("text"), n)
             new = np.array([unseen(key) for key in keys.tolist()], bool)
             tokens, count = np.unique(flat[np.repeat(new, np.diff(where))], return_counts=True)
@@ -117,7 +119,7 @@ def _postings(n: int, percent: int, common) -> Callable:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unseen, (tokens, counts) = _Unseen(), common.value
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SLICE):
             flat, where, keys = shingle_sets(batch.column("text"), n)
             rank = np.zeros(len(flat), np.int64)
             if len(tokens):
@@ -202,7 +204,7 @@ def _whole_sets(n: int) -> Callable:
     """key, shingles: of rows whose text still has the key that is asked for."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SLICE):
             flat, where, keys = shingle_sets(batch.column("text"), n)
             same = np.flatnonzero(keys == batch.column("key").to_numpy())
             yield pa.RecordBatch.from_arrays([pa.array(keys[same]), pa.array([flat[where[i] : where[i + 1]].tobytes() for i in same], pa.binary())], ["key", "shingles"])

@@ -5,7 +5,6 @@ from __future__ import annotations
 import hashlib
 import os
 import zlib
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -77,17 +76,16 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, root: str) -> DataFrame:
     """Encode all documents as sentence pieces, decode them again, and digest both."""
-    model = tokenizer_file("piece_bpe_32k.model")
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = [np.asarray(x.values, "<u4") for x in batch.column("ids")]
-            columns = [pa.array([len(x) for x in ids], pa.int64()), pa.array([zlib.crc32(x) for x in ids], pa.int64()), batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n_pieces", "ids_crc32", "text"])
+    def digest(ids: list[np.ndarray], texts: pa.Array) -> dict[str, pa.Array]:
+        return {
+            "n_pieces": pa.array([len(x) for x in ids], pa.int64()),
+            "ids_crc32": pa.array([zlib.crc32(x.astype("<u4")) for x in ids], pa.int64()),
+            "decoded_sha256": pa.array([hashlib.sha256(t.as_buffer() or b"").hexdigest() for t in texts], pa.string()),
+        }
 
-    back = sentence_pieces.decoded(sentence_pieces.encoded(documents(spark, root), model), model)
-    found = back.mapInArrow(digest, "doc_id long, n_pieces long, ids_crc32 long, text string")
-    return found.select("doc_id", "n_pieces", "ids_crc32", F.sha2("text", 256).alias("decoded_sha256"))
+    model = tokenizer_file("piece_bpe_32k.model")
+    return sentence_pieces.map_pieces(documents(spark, root), model, digest, "n_pieces long, ids_crc32 long, decoded_sha256 string")
 
 
 def similar_texts(spark: SparkSession, root: str) -> DataFrame:

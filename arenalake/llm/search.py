@@ -21,8 +21,10 @@ from arenalake.session import materialize
 
 K1, B = 1.2, 0.75
 BLOCK, FIRST_BLOCKS = 128, 4
-#: Text bytes indexed at once, and query terms sent to the tasks at once (16 bytes each).
-SHARD_BYTES, QUERY_TERMS = 32 << 20, 1_000_000
+#: Text bytes of a shard, text bytes hashed at once, and query terms sent to the tasks at once (16 bytes each).
+SHARD_BYTES, SLICE, QUERY_TERMS = 16 << 20, 1 << 20, 1_000_000
+#: Counted terms that a task holds before it sends them on.
+COUNTED = 1_000_000
 
 
 def terms_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -34,13 +36,25 @@ def terms_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """term, n_docs, n_words for each part of a task; term null: all documents."""
-    for batch in slices(batches, limit=SHARD_BYTES):
+    held, counts, n_docs, n_words = np.zeros(0, np.int64), np.zeros(0, np.int64), 0, 0
+
+    def sent() -> pa.RecordBatch:
+        term, n = pa.array([None, *held.tolist()], pa.int64()), np.append(n_docs, counts)
+        return pa.RecordBatch.from_arrays([term, pa.array(n), pa.array(np.append(n_words, counts * 0))], ["term", "n_docs", "n_words"])
+
+    for batch in slices(batches, limit=SLICE):
         h, count = terms_of(batch.column("text"))
         order = np.lexsort((doc := np.repeat(np.arange(len(count)), count), h))
         h, doc = h[order], doc[order]
         new = np.append(True, (h[1:] != h[:-1]) | (doc[1:] != doc[:-1]))[: len(h)]
-        term, n = np.unique(h[new], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array([None, *term.tolist()], pa.int64()), pa.array(np.append(len(count), n)), pa.array(np.append(count.sum(), n * 0))], ["term", "n_docs", "n_words"])
+        held, place = np.unique(np.append(held, h[new]), return_inverse=True)
+        counts = np.bincount(place, np.append(counts, np.ones(int(new.sum())))).astype(np.int64)
+        n_docs, n_words = n_docs + len(count), n_words + int(count.sum())
+        if len(held) > COUNTED:
+            yield sent()
+            held, counts, n_docs, n_words = held[:0], counts[:0], 0, 0
+    if n_docs:
+        yield sent()
 
 
 def _query_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,15 +64,25 @@ def _query_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class Shard:
-    """Postings of the documents of one part for the terms that are asked for."""
+    """Postings of the documents of one part for the terms that are asked for.
+
+    Texts are hashed slice by slice, and only finished postings are joined up.
+    """
 
-    def __init__(self, h: np.ndarray, length: np.ndarray, terms: np.ndarray, weights: np.ndarray, mean: float):
-        self.n, self.blocks = len(length), -(-len(length) // BLOCK)
-        at = np.minimum(np.searchsorted(terms, h), len(terms) - 1)
-        asked = terms[at] == h
-        key, tf = np.unique(at[asked] * self.n + np.repeat(np.arange(self.n), length)[asked], return_counts=True)
+    def __init__(self, batch: pa.RecordBatch, terms: np.ndarray, weights: np.ndarray, mean: float):
+        self.n, self.blocks, before, parts = batch.num_rows, -(-batch.num_rows // BLOCK), 0, []
+        for part in slices(iter([batch]), limit=SLICE):
+            h, length = terms_of(part.column("text"))
+            at = np.minimum(np.searchsorted(terms, h), len(terms) - 1)
+            asked = terms[at] == h
+            key, tf = np.unique(at[asked] * self.n + np.repeat(np.arange(len(length)), length)[asked], return_counts=True)
+            long = length[key % self.n] / mean
+            parts.append((key + before, weights[key // self.n] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * long))))
+            before += len(length)
+        key, self.score = (np.concatenate(p) for p in zip(*parts, strict=True))
+        order = np.argsort(key, kind="stable")
+        key, self.score = key[order], self.score[order]
         term, self.doc = key // self.n, key % self.n
-        self.score = weights[term] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * length[self.doc] / mean))
         run = term * self.blocks + self.doc // BLOCK
         self.start = np.flatnonzero(np.append(True, run[1:] != run[:-1])[: len(run)])
         self.length = np.diff(np.append(self.start, len(run)))
@@ -116,7 +140,7 @@ def top_documents(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             terms, weights, place, ids, first = shared.value
             for batch in slices(batches, limit=SHARD_BYTES):
-                shard = Shard(*terms_of(batch.column("text")), terms, weights, mean)
+                shard = Shard(batch.select(["text"]), terms, weights, mean)
                 keys = batch.column("doc_id").cast(pa.int64())
                 best = [shard.best(place[a:b], k) for a, b in zip(first[:-1], first[1:], strict=True)]
                 size = [len(d) for d, _ in best]

@@ -12,7 +12,7 @@ minus infinity otherwise, and exactly one path to each prefix scores 0.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from os.path import commonprefix
 
@@ -26,12 +26,15 @@ from arenalake.llm.encoders import WordCache
 from arenalake.llm.textbytes import slices, spread, text_bytes
 
 MARK = "▁"
+#: Words, and pairs of pieces, that a worker remembers; beyond that it begins anew.
+WORDS, PAIRS = 200_000, 400_000
+SLICE = 1 << 20
 
 
 class PieceCoder(WordCache):
     """Encodes and decodes with the model file at ``path``: a byte-pair model with byte fallback that keeps texts as they are."""
 
-    def __init__(self, path: str, limit: int = 1_000_000):
+    def __init__(self, path: str, limit: int = WORDS):
         super().__init__(limit)
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         n = model.vocab_size()
@@ -41,8 +44,6 @@ class PieceCoder(WordCache):
         self.score = {p: model.get_score(i) for p, i in self.piece.items()}
         self.byte = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.longest = max(map(len, self.piece))
-        self.apart: dict[tuple[int, int], bool] = {}
-        self.grown: dict[int, tuple[list, list] | None] = {}
         # No piece holds such two characters side by side, so no merge crosses them.
         held = np.zeros((256, 256), bool)
         for p in self.piece:
@@ -63,6 +64,11 @@ class PieceCoder(WordCache):
         self.raw_length = np.array([len(r) for r in raw])
         self.raw_first = np.cumsum(self.raw_length) - self.raw_length
 
+    def forget(self) -> None:
+        super().forget()
+        self.apart: dict[tuple[int, int], bool] = {}
+        self.grown: dict[int, tuple[list, list] | None] = {}
+
     def starts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         cut = np.zeros(len(data), bool)
         cut[1:] = self.cuts[data[:-1].astype(np.intp) * 256 + data[1:]]
@@ -95,6 +101,8 @@ class PieceCoder(WordCache):
     def stay_apart(self, a: int, b: int) -> bool:
         """Whether the path score of ``b`` after ``a`` is 0. -1: nothing, or a character that no piece holds."""
         if (known := self.apart.get((a, b))) is None:
+            if len(self.apart) >= PAIRS:
+                self.apart.clear()
             known = self.apart[a, b] = self._apart(a, b)
         return known
 
@@ -187,3 +195,19 @@ def decoded(tokens: DataFrame, model: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists, text.cast(pa.string())], ["doc_id", "ids", "text"])
 
     return tokens.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")
+
+
+def map_pieces(docs: DataFrame, model: str, of: Callable[[list[np.ndarray], pa.Array], dict[str, pa.Array]], columns: str) -> DataFrame:
+    """doc_id of each row in ``docs`` and the ``columns`` that ``of`` makes of its ids and of the text decoded from them.
+
+    Encoding, decoding and ``of`` run in one worker, so neither ids nor texts travel between steps.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, limit=SLICE):
+            coder = piece_coder(model)
+            ids, bounds = coder.encode_column(batch.column("text"))
+            found = of(np.split(ids, bounds[1:-1]), coder.decode(ids, bounds))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), *found.values()], ["doc_id", *found])
+
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id long, {columns}")

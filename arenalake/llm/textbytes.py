@@ -40,7 +40,7 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers 0..n-1 of the hash base and of its inverse modulo 2**64."""
     global _powers
     if len(_powers[0]) < n:
-        n = max(n, SLICE_BYTES + 1)
+        n = -(-n >> 20) << 20  # grow in steps
         tables = []
         for base in (_BASE, pow(_BASE, -1, 1 << 64)):
             steps = np.full(n, base, np.uint64)
