@@ -245,7 +245,8 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     """
     spark, docs = docs.sparkSession, docs.select("doc_id", "text")
     classes = materialize(docs.mapInArrow(_classes(n), "doc_id long, key long, n_shingles long"))
-    counted = materialize(docs.mapInArrow(_holders(n), "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).filter(F.col("n") > FEW))
+    holders = docs.mapInArrow(_holders(n), "token long, n long").repartition("token")  # counted by part already, so adding up before the shuffle gains nothing
+    counted = materialize(holders.groupBy("token").agg(F.sum("n").alias("n")).filter(F.col("n") > FEW))
     least, total = FEW + 1, 0
     for power, rows in sorted(counted.groupBy(F.floor(F.log2("n"))).count().collect(), reverse=True):
         total += rows

@@ -128,8 +128,8 @@ def top_documents(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame
     asked = materialize(asked.withColumn("pass", F.pmod(F.xxhash64("query_id"), F.lit(passes))))
     found = None
     for number in range(passes):
-        block = asked.filter(F.col("pass") == number).toPandas().sort_values(["query_id", "term"])
-        if block.empty:
+        block = asked.filter(F.col("pass") == number).toArrow().sort_by([("query_id", "ascending"), ("term", "ascending")])
+        if not block.num_rows:
             continue
         terms, place = np.unique(block["term"].to_numpy(), return_inverse=True)
         weights = np.zeros(len(terms))
