@@ -54,7 +54,7 @@ def refresh_outcomes(spark: SparkSession, root: str, out: str, first: dt.date |
         F.sum("damage").alias("damage"), F.count(F.lit(1)).alias("hits")
     )
     fresh = materialize(damage.join(day_of, "match_id"))
-    store.upsert("known_damage", fresh, ["day", "known_on"])
+    store.upsert("known_damage", fresh.hint("rebalance", "day"), ["day", "known_on"])
 
     refreshed = fresh.select("match_id").distinct()
     known = store.read_keyed("known_damage").join(F.broadcast(of_these_days), "day", "left_semi").join(refreshed, "match_id", "left_semi")
