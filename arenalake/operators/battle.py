@@ -243,6 +243,12 @@ def match_outcomes(rosters: DataFrame, damaged: DataFrame, versions: Sequence[st
     return alive.select("match_id", *versions, winner.alias("winner"))
 
 
+def expected_outcomes(hits: DataFrame, state: DataFrame, rosters: DataFrame, effects: DataFrame, versions: Sequence[str] = ()) -> DataFrame:
+    """Winner of each match, had every hit done the damage that the formula expects; logged damage plays no part."""
+    scored = scored_hits(resolve_entities(hits, state, versions), effects)
+    return match_outcomes(rosters, apply_damage(state, scored.withColumn("damage", F.col("expected_damage")), versions), versions)
+
+
 def clear_matches(table: DataFrame, matches_to_clear: DataFrame) -> DataFrame:
     """Rows of ``table`` whose match is not in ``matches_to_clear``."""
     return table.join(matches_to_clear.select("match_id"), "match_id", "left_anti")

@@ -12,6 +12,8 @@ from arenalake.operators.catalog import effect_matrix
 from arenalake.plans import balance_jobs, inputs
 from arenalake.plans.match_context import MatchContext
 
+from .brute_force import run_match
+
 P1, P2 = "Player 1", "Player 2"
 
 
@@ -195,3 +197,38 @@ def test_backtest_of_two_releases(spark, data_dir):
 def test_the_same_release_changes_nothing(spark, data_dir):
     same = balance_jobs.rebalance_backtest(spark, os.path.join(data_dir, "sf0.001"), "2026.2", "2026.2")
     assert same.count() and same.filter("changed or changed is null").count() == 0
+
+
+# -- deciding commands ----------------------------------------------------------------
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_deciding_commands_equal_replays_one_by_one(spark, data_dir, tables):
+    root, effects = os.path.join(data_dir, tables), _effects(spark)
+    ctx = MatchContext(spark, root)
+    entities = {e["id"]: e.asDict() for e in ctx.entities.collect()}
+    slots, hits, audit = defaultdict(list), defaultdict(dict), defaultdict(list)
+    for r in ctx.rosters.collect():
+        slots[r["match_id"]].append((r["player_name"], r["team_order"], r["entity_id"]))
+    for h in ctx.match_hits.collect():
+        hits[h["match_id"]][h["hit_id"]] = h
+    for a in ctx.audit.orderBy("match_id", "audit_id").collect():
+        audit[a["match_id"]].append((a["player_name"], a["cheat_code"], a["created_at"]))
+
+    def winner(match, commands):
+        state, final, _ = run_match(entities, slots[match], commands, max(entities))
+        by_name = {s["name"]: s for s in state.values()}
+        for h in hits[match].values():
+            a, b = by_name.get(h["actor_name"]), by_name.get(h["target_name"])
+            if a and b and h["roll"] is not None:
+                b["current_hp"] -= _damage(effects, a, b, h["roll"])
+        alive = {p for p, _, i in final if state[i]["current_hp"] > 0}
+        return P2 if P1 not in alive else P1 if P2 not in alive else None
+
+    want = set()
+    for match, commands in audit.items():
+        whole = winner(match, commands)
+        for i, (player, code, _) in enumerate(commands):
+            without = winner(match, commands[:i] + commands[i + 1 :])
+            want.add((match, i + 1, player, code, whole, without, whole != without))
+    got = [tuple(r) for r in balance_jobs.deciding_commands(spark, root).collect()]
+    assert len(got) == len(want) and set(got) == want and any(r[-1] for r in want)
