@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import catalog as cat
 from ..operators import rosters as ros
-from ..operators import search
+from ..operators import search, suggestions
 from ..session import materialize, work_folder
 from ..sources.store import TableStore
 from . import inputs
@@ -109,3 +109,10 @@ def unresolved_picks(spark: SparkSession, root: str) -> DataFrame:
     picks = inputs.picks(spark, root)
     entities = inputs.entities(spark, root)
     return ros.unresolved_picks(picks, ros.resolve_names(picks, entities), entities)
+
+
+def pick_name_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """The entity most likely meant by each picked name that finds none."""
+    picks, entities = inputs.picks(spark, root), materialize(inputs.entities(spark, root))
+    resolved = materialize(ros.resolve_names(picks, entities))
+    return suggestions.pick_name_suggestions(picks, resolved, entities)

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import audit, reports
-from ..operators.catalog import ingest_lines, ingest_release, snapshot_columns
-from ..session import work_folder
+from ..operators import audit, renames, reports, teams
+from ..operators.catalog import effect_matrix, ingest_lines, ingest_release, snapshot_columns
+from ..session import materialize, work_folder
 from ..sources.store import TableStore
 from . import inputs
 from .inputs import CURRENT_RELEASE, OLDER_RELEASE
@@ -35,6 +35,16 @@ def top_entities(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
     return reports.top_entities(inputs.entities(spark, root), n)
 
 
+def balanced_teams(spark: SparkSession, root: str) -> DataFrame:
+    """The best teams of three for strength and type coverage together."""
+    return teams.balanced_teams(materialize(inputs.entities(spark, root)), effect_matrix(spark))
+
+
+def renamed_entities(spark: SparkSession, root: str, old: str = OLDER_RELEASE, new: str = CURRENT_RELEASE) -> DataFrame:
+    """Entities that one release has under another name than the release before."""
+    return renames.renamed_entities(*[materialize(inputs.entities(spark, root, release)) for release in (old, new)])
+
+
 def _releases(spark: SparkSession, root: str):
     lines = inputs.catalog_lines(spark, root)
     current = ingest_release(lines, CURRENT_RELEASE)[0]
