@@ -92,6 +92,7 @@ def drop_frequent_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1,
     drops = shared.groupBy("doc_id").agg(F.collect_set("line").alias("drops"))
     kept = [F.col(f"d.`{c}`") for c in docs.columns if c not in ("text", "n_lines", "n_dropped")]
     every = lines_of(F.col("d.text"))
-    stays = F.when(F.col("drops").isNull(), every).otherwise(F.filter(every, lambda x: ~F.array_contains(F.col("drops"), digest(x))))
-    joined = docs.alias("d").join(drops.alias("f"), F.col("d.doc_id").eqNullSafe(F.col("f.doc_id")), "left").select(*kept, F.size(every).cast("long").alias("n_lines"), stays.alias("stays"))
-    return joined.withColumns({"text": F.array_join("stays", "\n"), "n_dropped": F.col("n_lines") - F.size("stays")}).drop("stays")
+    stays = F.when(F.col("f.drops").isNull(), every).otherwise(F.filter(every, lambda x: ~F.array_contains(F.col("f.drops"), digest(x))))
+    joined = docs.alias("d").join(drops.alias("f"), F.col("d.doc_id").eqNullSafe(F.col("f.doc_id")), "left")
+    rows = joined.select(F.struct(*kept).alias("row"), F.size(every).cast("long").alias("n_lines"), stays.alias("stays"))
+    return rows.select("row.*", "n_lines", F.array_join("stays", "\n").alias("text"), (F.col("n_lines") - F.size("stays")).alias("n_dropped"))

@@ -117,6 +117,21 @@ def listed(spans: list[tuple[int, int, int]]) -> str:
     return ",".join(f"{KINDS[k]}:{a}:{b}" for a, k, b in spans)
 
 
+def _reads_as_words(value: str) -> bool:
+    """Whether a value is a word of prose or a name from code, such as ``getpass.getpass()``."""
+    parts = [part for part in re.split(r"[\W_]+", value) if part]
+    return all(part.lower() in HINTS or _wordlike(part) for part in parts) and max(map(len, parts), default=0) > 3
+
+
+def _kept_secret(text: str, span: tuple[int, int, int]) -> bool:
+    """False for a value after a word such as ``password`` that reads as words; other spans are always secrets."""
+    pattern = {0: (ASSIGN, 2), 3: (CONTEXT, 1)}.get(span[1])
+    if not pattern:
+        return True
+    match = pattern[0].match(text, span[0])
+    return not _reads_as_words(match[pattern[1]])
+
+
 def _without(text: str, spans: list[tuple[int, int, int]]) -> str:
     """The text with each run of overlapping spans replaced by ``[secret]``."""
     out, end = [], 0
@@ -148,12 +163,16 @@ def scan(docs: DataFrame) -> DataFrame:
 
 
 def redacted(docs: DataFrame) -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by ``[secret]``; all rows and columns stay, null texts too."""
+    """``docs`` with every secret in ``text`` replaced by ``[secret]``; all rows and columns stay, null texts too.
+
+    Values that read as words stay: "the secret: understanding people" is prose,
+    and ``password=getpass.getpass()`` is code.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             i = batch.schema.get_field_index("text")
-            texts = [t and _without(t, find(t)) for t in batch.column(i).to_pylist()]
+            texts = [t and _without(t, [s for s in find(t) if _kept_secret(t, s)]) for t in batch.column(i).to_pylist()]
             yield batch.set_column(i, batch.schema.field(i), pa.array(texts, batch.schema.field(i).type))
 
     return docs.mapInArrow(run, docs.schema)

@@ -15,38 +15,56 @@ from arenalake.llm.queries import tokenizer_file, unseen_label
 from arenalake.session import work_folder
 
 
+def _set_aside(docs: DataFrame) -> DataFrame:
+    """``docs`` with all columns but the text in ``row``, where no operator's own columns can replace them."""
+    return docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row"))
+
+
+def _restored(kept: DataFrame, docs: DataFrame) -> DataFrame:
+    """The rows of ``kept`` with the columns of ``docs``."""
+    return kept.select(*["text" if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])
+
+
 def _measured(docs: DataFrame) -> DataFrame:
     """``n_chars`` of the changed texts."""
     return docs.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else docs
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that are more likely good than not."""
+    """Documents that are more likely good than not. Null texts are scored as empty ones; repeated rows fare alike."""
     labels = spark.read.parquet(f"{root}/labels.parquet").filter(~unseen_label(F.col("doc_id")))
-    kept = quality.scored(docs, quality.fit(docs, labels), "quality_score").filter("quality_score >= 0.5")
-    return kept.select(docs.columns)
+    kept = quality.scored(_set_aside(docs), quality.fit(docs, labels), "quality_score").filter("quality_score >= 0.5")
+    return _restored(kept, docs)
 
 
 def without_shared_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Lines in ten documents or more stay in one; documents that this leaves without text go."""
-    kept = line_dedup.drop_frequent_lines(docs, min_docs=10, keep_one=True)
-    return _measured(kept.filter((F.col("n_dropped") == 0) | (F.btrim("text", F.lit(line_dedup.SPACES)) != "")).select(docs.columns))
+    """Lines in ten documents or more stay in one; documents that this leaves without text go.
+
+    Null texts become empty and stay, as nothing was dropped from them.
+    """
+    kept = line_dedup.drop_frequent_lines(_set_aside(docs), min_docs=10, keep_one=True)
+    return _measured(_restored(kept.filter((F.col("n_dropped") == 0) | (F.btrim("text", F.lit(line_dedup.SPACES)) != "")), docs))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Of near-duplicate documents, the one with the smallest id."""
-    copies = jaccard_join.near_duplicates(docs).filter("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Of near-duplicate documents, the one with the smallest id.
+
+    Ids should be unique. Rows that share one go only if all of them are copies
+    of other documents, so that no text is lost. Null and empty texts stay.
+    """
+    is_copy = F.bool_and(F.col("doc_id") != F.col("component_id"))
+    copies = jaccard_join.near_duplicates(docs).groupBy("doc_id").agg(is_copy.alias("is_copy")).filter("is_copy").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """All documents, with credentials replaced."""
-    return _measured(secrets.redacted(docs))
+    """All documents, with credentials replaced; prose and code that only mention one stay as they are."""
+    return _measured(_restored(secrets.redacted(_set_aside(docs)), docs))
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Pieces of documents in sequences of 2048 tokens."""
-    return packing.packed(docs, tokenizer_file("word_bpe_49k.json"))
+    """Pieces of documents in sequences of 2048 tokens; null and empty texts give their end token alone."""
+    return packing.packed(docs.select("doc_id", "text"), tokenizer_file("word_bpe_49k.json"))
 
 
 STAGES = [
