@@ -64,6 +64,10 @@ def resolve_names(names: DataFrame, entities: DataFrame) -> DataFrame:
     checked with LIKE. Texts with no literal character match every name of at
     least as many characters as they have ``_``, answered from the smallest
     name of each length.
+
+    A name has many parts, which Spark's size estimate does not see, so joins
+    with the parts are sort-merge joins: a broadcast would pass all of them
+    through the driver.
     """
     ent = entities.select("id", "name")
     index = ent.select("id", "name", F.explode(_parts(ascii_lower(F.col("name")))).alias("part"))
@@ -73,10 +77,10 @@ def resolve_names(names: DataFrame, entities: DataFrame) -> DataFrame:
     runs = F.transform(F.split("lpat", "[%_]"), lambda s: F.struct(F.char_length(s).alias("n"), s.alias("run")))
     pats = pats.withColumn("part", F.substring(F.array_max(runs)["run"], 1, PART_LENGTH))
     literal, whole = pats.filter(F.col("part") != ""), F.col("part") == F.col("lpat")
-    looked_up = literal.filter(whole).join(smallest, "part").select("entity_name", "entity_id")
+    looked_up = literal.filter(whole).join(smallest.hint("merge"), "part").select("entity_name", "entity_id")
     compared = (
         literal.filter(~whole)
-        .join(index, "part")
+        .join(index.hint("merge"), "part")
         .filter(F.like(ascii_lower(F.col("name")), like_pattern(F.col("lpat"))))
         .groupBy("entity_name")
         .agg(F.min_by("id", "name").alias("entity_id"))

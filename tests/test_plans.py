@@ -3,6 +3,7 @@
 import pytest
 
 from arenalake.operators import battle as bat
+from arenalake.operators import rosters as ros
 from arenalake.plans import catalog_jobs, match_jobs, report_jobs
 from arenalake.plans.match_context import MatchContext
 
@@ -21,6 +22,13 @@ def test_no_python_evaluation_or_cartesian_product(spark, sf001, job):
         assert bad not in plan
 
 
+def test_parts_of_names_are_never_broadcast(spark):
+    entities = spark.range(9).selectExpr("id", "concat('Mirabo', id) AS name")
+    plan = _plan(ros.resolve_names(spark.createDataFrame([("mira_o",)], "entity_name string"), entities))
+    assert plan.count("SortMergeJoin [part") == 2
+    assert "BroadcastHashJoin [part" not in plan
+
+
 def test_hits_are_shuffled_once_by_match(spark, sf001):
     ctx = MatchContext(spark, sf001)
     ctx.state.count()
