@@ -25,12 +25,13 @@ def states_without_each(numbered: DataFrame, state: DataFrame, rosters: DataFram
 
     A player applies each code once at most, so a match has eleven versions at
     most. They are folded like matches of their own, side by side. A repeated
-    command doesn't step in for the one left out.
+    command doesn't step in for the one left out. Versions grow with the
+    commands, so they meet the tables in sort-merge joins, not in broadcasts.
     """
     versions = numbered.select("match_id", F.explode(F.array(F.lit(0).cast("long"), "audit_id")).alias(LEFT_OUT)).distinct()
 
     def each(table: DataFrame) -> DataFrame:
-        return table.join(versions, "match_id").withColumn("match_id", F.struct("match_id", LEFT_OUT))
+        return table.join(versions.hint("merge"), "match_id").withColumn("match_id", F.struct("match_id", LEFT_OUT))
 
     def apart(table: DataFrame) -> DataFrame:
         return table.withColumn(LEFT_OUT, F.col(f"match_id.{LEFT_OUT}")).withColumn("match_id", F.col("match_id.match_id"))

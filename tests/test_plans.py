@@ -2,7 +2,10 @@
 
 import pytest
 
+from arenalake.functions.stats import STATS
 from arenalake.operators import battle as bat
+from arenalake.operators import commands as cmd
+from arenalake.operators import deciding
 from arenalake.operators import rosters as ros
 from arenalake.plans import catalog_jobs, match_jobs, report_jobs
 from arenalake.plans.match_context import MatchContext
@@ -29,6 +32,23 @@ def test_parts_of_names_are_never_broadcast(spark):
     assert "BroadcastHashJoin [part" not in plan
 
 
+def test_versions_of_matches_are_never_broadcast(spark):
+    entities = spark.range(1).selectExpr(
+        "id", "'Mirabo' AS name", "'Fire' AS type1", "'Bug' AS type2", *[f"10L AS {s}" for s in [*STATS, "generation", "legendary"]],
+        "'dataset' AS source_tag",
+    )
+    rosters = spark.range(2).selectExpr("id AS team_slot_id", "id AS match_id", "'Player 1' AS player_name", "1L AS team_order", "0L AS entity_id")
+    numbered = spark.range(4).selectExpr(
+        "id AS command_id", "id % 2 AS match_id", "'Player 1' AS player_name", "if(id < 2, 'GODMODE', 'NERF') AS code",
+        "timestamp_ntz'2026-01-01 00:00:00' AS entered_at", "'ok' AS status", "id div 2 + 1 AS audit_id",
+    )
+    state = cmd.initial_state(rosters, entities)
+    _, slots = deciding.states_without_each(numbered, state, rosters, spark.range(1).selectExpr("id AS base_id"))
+    plan = _plan(slots)
+    assert "SortMergeJoin [match_id" in plan and "BroadcastHashJoin [match_id" not in plan
+    assert slots.count() == 6
+
+
 def test_hits_are_shuffled_once_by_match(spark, sf001):
     ctx = MatchContext(spark, sf001)
     ctx.state.count()
