@@ -83,5 +83,6 @@ def approx_damage_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_fielded(spark: SparkSession, root: str) -> DataFrame:
     ctx = MatchContext(spark, root)
-    rows = ctx.rosters.join(ctx.matches.select("match_id", "season"), "match_id")
+    # Stored matches look small to Spark; a broadcast would pass all of them through the driver.
+    rows = ctx.rosters.join(ctx.matches.select("match_id", "season").hint("merge"), "match_id")
     return sketches.approx_distinct(rows, "season", "entity_id", "distinct_entities_estimate")

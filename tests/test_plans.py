@@ -7,7 +7,7 @@ from arenalake.operators import battle as bat
 from arenalake.operators import commands as cmd
 from arenalake.operators import deciding
 from arenalake.operators import rosters as ros
-from arenalake.plans import catalog_jobs, match_jobs, report_jobs
+from arenalake.plans import catalog_jobs, match_jobs, match_report_jobs, report_jobs
 from arenalake.plans.match_context import MatchContext
 
 
@@ -49,6 +49,17 @@ def test_versions_of_matches_are_never_broadcast(spark):
     assert slots.count() == 6
 
 
+def test_seasons_of_matches_are_never_broadcast(spark, monkeypatch):
+    class Context:
+        rosters = spark.range(6).selectExpr("id % 3 AS match_id", "id AS entity_id")
+        matches = spark.range(3).selectExpr("id AS match_id", "'S1' AS season")
+
+    monkeypatch.setattr(match_report_jobs, "MatchContext", lambda *_: Context)
+    counted = match_report_jobs.approx_distinct_fielded(spark, "")
+    assert "SortMergeJoin [match_id" in _plan(counted)
+    assert [tuple(r) for r in counted.collect()] == [("S1", 6)]
+
+
 def test_hits_are_shuffled_once_by_match(spark, sf001):
     ctx = MatchContext(spark, sf001)
     ctx.state.count()
