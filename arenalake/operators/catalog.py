@@ -71,9 +71,11 @@ def _first_of_each_name(valid: DataFrame) -> DataFrame:
     """(release, name, row_no) of the first valid line of every name in a release.
 
     A min aggregate combines map-side, so a name repeated on a third of all
-    lines still shuffles one row per task.
+    lines still shuffles one row per task. The lines meet it in a sort-merge
+    join: names grow with the catalog, and a broadcast would pass all of them
+    through the driver.
     """
-    return valid.groupBy("release", "name").agg(F.min("row_no").alias("row_no"))
+    return valid.groupBy("release", "name").agg(F.min("row_no").alias("row_no")).hint("merge")
 
 
 def ingest_lines(lines: DataFrame, types=TYPES) -> tuple[DataFrame, DataFrame]:

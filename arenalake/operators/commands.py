@@ -52,12 +52,13 @@ def initial_state(rosters: DataFrame, entities: DataFrame) -> DataFrame:
 
     current_hp starts at hp. p1_order / p2_order are the entity's lowest slot on
     each roster (null when absent). The join on entity_id meets a few very
-    popular entities; adaptive execution splits their skewed partitions.
+    popular entities; adaptive execution splits their skewed partitions. A
+    stored catalog looks smaller to Spark than it is, so it is not broadcast.
     """
     cat = entities.select(*[c for c in MEMBER_FIELDS if c not in ("current_hp", "p1_order", "p2_order")])
     return (
         match_members(rosters)
-        .join(cat, F.col("entity_id") == F.col("id"))
+        .join(cat.hint("merge"), F.col("entity_id") == F.col("id"))
         .drop("entity_id")
         .withColumn("current_hp", F.col("hp"))
     )
@@ -77,7 +78,7 @@ def _count_hits(state: DataFrame, issuers: DataFrame, on_issuer_side: bool) -> D
     flags = issuers.groupBy("match_id").agg(
         F.max(F.col("player_name") == K.PLAYER_1).alias("_p1"), F.max(F.col("player_name") == K.PLAYER_2).alias("_p2")
     )
-    joined = state.join(flags, "match_id", "left")
+    joined = state.join(flags.hint("merge"), "match_id", "left")
     on_p1, on_p2 = F.col("p1_order").isNotNull(), F.col("p2_order").isNotNull()
     p1_issued, p2_issued = F.coalesce(F.col("_p1"), F.lit(False)), F.coalesce(F.col("_p2"), F.lit(False))
     if on_issuer_side:
@@ -123,7 +124,7 @@ def halve_stats(state: DataFrame, cmds: DataFrame) -> DataFrame:
 def inject_entity(cmds: DataFrame, rosters: DataFrame) -> DataFrame:
     """LEGENDARY alone: the fixed entity added to each issuer's roster in its next slot."""
     top = rosters.groupBy("match_id", "player_name").agg(F.max("team_order").alias("top"))
-    issued = _issuers(cmds, "LEGENDARY").join(top, ["match_id", "player_name"])
+    issued = _issuers(cmds, "LEGENDARY").join(top.hint("merge"), ["match_id", "player_name"])
     e = K.INJECTED_ENTITY
     return issued.select(
         "match_id", "player_name", (F.col("top") + 1).cast("long").alias("team_order"),
@@ -289,8 +290,8 @@ def apply_commands(state: DataFrame, rosters: DataFrame, cmds: DataFrame, base_i
         F.max(F.when(F.col("player_name") == K.PLAYER_2, F.col("team_order"))).alias("p2_top"),
     )
     per_match = (
-        members.join(tops, "match_id")
-        .join(sorted_cmds, "match_id", "left")
+        members.join(tops.hint("merge"), "match_id")
+        .join(sorted_cmds.hint("merge"), "match_id", "left")
         .crossJoin(F.broadcast(base_id.select(F.col("base_id").cast("long"))))
     )
     audit_type = "array<struct<cheat_code:string,player_name:string,details:string,created_at:timestamp_ntz>>"

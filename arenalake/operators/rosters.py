@@ -19,12 +19,13 @@ def roster_validation(matches: DataFrame, picks: DataFrame) -> DataFrame:
     """Per match: picks of each player and whether both picked 1 to 3.
 
     ``picks`` must hold one row per pick_id. Picks of unknown matches are ignored.
+    Stored match ids look small to Spark, so a hint keeps them out of broadcasts.
     """
     per_match = picks.groupBy("match_id").agg(
         F.count_if(F.col("player_name") == PLAYER_1).alias("p1_picks"),
         F.count_if(F.col("player_name") == PLAYER_2).alias("p2_picks"),
     )
-    out = matches.select("match_id").join(per_match, "match_id", "left").select(
+    out = matches.select("match_id").join(per_match.hint("merge"), "match_id", "left").select(
         "match_id",
         F.coalesce("p1_picks", F.lit(0)).cast("long").alias("p1_picks"),
         F.coalesce("p2_picks", F.lit(0)).cast("long").alias("p2_picks"),
@@ -116,11 +117,12 @@ def roster_build(picks: DataFrame, validation: DataFrame, resolved: DataFrame) -
     resolves. Roster rows: match_id, player_name, team_order (rank of
     pick_order, ties by pick_id), entity_id and team_slot_id, the rank of
     (match_id, player_name, team_order) over all rows. ``unplayable`` lists
-    the other matches with a reason.
+    the other matches with a reason. Names and matches grow with the picks, so
+    they meet them in sort-merge joins, not in broadcasts.
     """
-    with_ids = picks.join(resolved, "entity_name", "left")
+    with_ids = picks.join(resolved.hint("merge"), "entity_name", "left")
     unresolved = with_ids.filter(F.col("entity_id").isNull()).select("match_id").distinct()
-    status = validation.join(unresolved.withColumn("has_unresolved", F.lit(True)), "match_id", "left").select(
+    status = validation.join(unresolved.withColumn("has_unresolved", F.lit(True)).hint("merge"), "match_id", "left").select(
         "match_id",
         F.when(~F.col("valid"), F.lit(UNPLAYABLE_SIZE))
         .when(F.col("has_unresolved"), F.lit(UNPLAYABLE_UNRESOLVED))
@@ -128,7 +130,7 @@ def roster_build(picks: DataFrame, validation: DataFrame, resolved: DataFrame) -
     )
     playable = status.filter(F.col("reason").isNull()).select("match_id")
     order = Window.partitionBy("match_id", "player_name").orderBy("pick_order", "pick_id")
-    rows = with_ids.join(playable, "match_id", "left_semi").select(
+    rows = with_ids.join(playable.hint("merge"), "match_id", "left_semi").select(
         "match_id", "player_name", F.row_number().over(order).cast("long").alias("team_order"), "entity_id"
     )
     rosters = sequential_ids(

@@ -3,9 +3,9 @@
 import pytest
 
 from arenalake.functions.stats import STATS
+from arenalake.operators import catalog, deciding
 from arenalake.operators import battle as bat
 from arenalake.operators import commands as cmd
-from arenalake.operators import deciding
 from arenalake.operators import rosters as ros
 from arenalake.plans import catalog_jobs, match_jobs, match_report_jobs, report_jobs
 from arenalake.plans.match_context import MatchContext
@@ -60,6 +60,54 @@ def test_seasons_of_matches_are_never_broadcast(spark, monkeypatch):
     assert [tuple(r) for r in counted.collect()] == [("S1", 6)]
 
 
+class Tables:
+    """Two matches of one entity each side, with a command and a hit."""
+
+    def __init__(self, spark):
+        numbers = ", ".join(f"10L AS {s}" for s in [*STATS, "generation", "legendary", "current_hp"])
+        self.entities = spark.range(2).selectExpr(
+            "id", "concat('Mirabo', id) AS name", "'Fire' AS type1", "'Bug' AS type2", *numbers.split(", "), "'dataset' AS source_tag"
+        )
+        self.lines = spark.range(2).selectExpr(
+            "id AS row_no", "'1' AS release", "concat('Mirabo', id) AS name", "'Fire' AS type_1", "'Bug' AS type_2",
+            *[f"'10' AS {s}" for s in [*STATS, "generation"]], "'true' AS legendary",
+        )
+        self.matches = spark.range(2).selectExpr("id AS match_id")
+        side = "concat('Player ', id % 2 + 1) AS player_name"
+        self.picks = spark.range(4).selectExpr(
+            "id AS pick_id", "id div 2 AS match_id", side, "1L AS pick_order", "concat('Mirabo', id % 2) AS entity_name")
+        self.resolved = self.entities.selectExpr("name AS entity_name", "id AS entity_id")
+        self.rosters = spark.range(4).selectExpr("id AS team_slot_id", "id div 2 AS match_id", side, "1L AS team_order", "id % 2 AS entity_id")
+        self.commands = spark.range(2).selectExpr(
+            "id AS command_id", "id AS match_id", "'Player 1' AS player_name", "if(id = 0, 'NERF', 'LEGENDARY') AS code",
+            "timestamp_ntz'2026-01-01 00:00:00' AS entered_at", "'ok' AS status")
+        self.initial = self.matches.crossJoin(self.entities.hint("broadcast")).selectExpr("*", "1L AS p1_order", "2L AS p2_order")
+        self.state = self.initial.select(*cmd.STATE_COLUMNS)
+        self.hits = spark.range(2).selectExpr(
+            "id AS hit_id", "id AS match_id", "1L AS turn_no", "'Player 1' AS actor_player", "'Mirabo0' AS actor_name",
+            "'Player 2' AS target_player", "'Mirabo1' AS target_name", "10L AS damage")
+        self.decided = self.matches.selectExpr("match_id", "'Player 1' AS winner")
+        self.fought = bat.resolve_entities(self.hits, self.state)
+        self.replayed = bat.replay_hits(self.fought)
+        self.base_id = spark.range(1).selectExpr("id AS base_id")
+
+
+@pytest.mark.parametrize("result, rows", [
+    (lambda t: catalog.ingest_lines(t.lines)[0], 2),
+    (lambda t: ros.roster_validation(t.matches, t.picks), 2),
+    (lambda t: ros.roster_build(t.picks, ros.roster_validation(t.matches, t.picks), t.resolved)[0], 4),
+    (lambda t: cmd.initial_state(t.rosters, t.entities), 4),
+    (lambda t: cmd.apply_commands(t.initial, t.rosters, t.commands, t.base_id), 2),
+    (lambda t: cmd.halve_stats(t.initial, t.commands), 4),
+    (lambda t: cmd.inject_entity(t.commands, t.rosters), 1),
+])
+def test_tables_that_grow_with_matches_are_never_broadcast(spark, result, rows):
+    found = result(Tables(spark))
+    joins = [line for line in _plan(found).splitlines() if "HashJoin" in line and "_bucket" not in line]
+    assert not joins
+    assert found.count() == rows
+
+
 def test_hits_are_shuffled_once_by_match(spark, sf001):
     ctx = MatchContext(spark, sf001)
     ctx.state.count()
