@@ -7,6 +7,10 @@ or by (match, target) never concentrate a popular entity in one task.
 
 ``versions`` names further key columns of the state (a release, a date): each
 match is then replayed once for each of their values, in the same pass.
+
+Tables of matches are stored well compressed, so Spark takes them for small
+ones. Joins of them are sort-merge joins by hint: a broadcast would pass all
+matches through the driver.
 """
 
 from __future__ import annotations
@@ -36,7 +40,7 @@ def resolve_entities(hits: DataFrame, state: DataFrame, versions: Sequence[str]
     later per-match and per-target windows reuse that partitioning. A name that
     matches no entity of the match leaves the fields null.
     """
-    joined = hits.join(members_by_match(state, versions), "match_id", "left")
+    joined = hits.join(members_by_match(state, versions).hint("merge"), "match_id", "left")
 
     def find(name: Column) -> Column:
         return F.get(F.filter(F.coalesce(F.col("_members"), F.array()), lambda m: m["name"] == name), 0)
@@ -155,7 +159,7 @@ def apply_damage(state: DataFrame, target_hits: DataFrame, versions: Sequence[st
     aggregate, so the order of hits does not matter.
     """
     taken = target_hits.groupBy("match_id", *versions, F.col("target_id").alias("id")).agg(F.sum("damage").alias("_taken"))
-    return state.join(taken, ["match_id", *versions, "id"], "left").withColumn(
+    return state.join(taken.hint("merge"), ["match_id", *versions, "id"], "left").withColumn(
         "current_hp", F.greatest(F.lit(0), F.col("current_hp") - F.coalesce(F.col("_taken"), F.lit(0))).cast("long")
     ).drop("_taken")
 

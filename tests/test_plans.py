@@ -100,6 +100,8 @@ class Tables:
     (lambda t: cmd.apply_commands(t.initial, t.rosters, t.commands, t.base_id), 2),
     (lambda t: cmd.halve_stats(t.initial, t.commands), 4),
     (lambda t: cmd.inject_entity(t.commands, t.rosters), 1),
+    (lambda t: t.fought, 2),
+    (lambda t: bat.apply_damage(t.state, t.fought), 4),
 ])
 def test_tables_that_grow_with_matches_are_never_broadcast(spark, result, rows):
     found = result(Tables(spark))
