@@ -220,7 +220,7 @@ def battle_log(replayed: DataFrame, effects: DataFrame) -> DataFrame:
 def active_member(rosters: DataFrame, damaged: DataFrame) -> DataFrame:
     """Each side's first roster slot whose entity still has hit points."""
     standing = rosters.join(
-        damaged.select("match_id", F.col("id").alias("entity_id"), "name", "current_hp"), ["match_id", "entity_id"]
+        damaged.select("match_id", F.col("id").alias("entity_id"), "name", "current_hp").hint("merge"), ["match_id", "entity_id"]
     ).filter(F.col("current_hp") > 0)
     first = Window.partitionBy("match_id", "player_name").orderBy("team_order")
     return (
@@ -234,7 +234,8 @@ def match_outcomes(rosters: DataFrame, damaged: DataFrame, versions: Sequence[st
     """Winner of each match with rosters: Player 2 when Player 1 has nobody standing
     (tested first), Player 1 when Player 2 has nobody, else null (undecided)."""
     joined = rosters.join(
-        damaged.select("match_id", *versions, F.col("id").alias("entity_id"), "current_hp"), ["match_id", *versions, "entity_id"], "left"
+        damaged.select("match_id", *versions, F.col("id").alias("entity_id"), "current_hp").hint("merge"),
+        ["match_id", *versions, "entity_id"], "left",
     )
     alive = joined.groupBy("match_id", *versions).agg(
         F.max(F.when(F.col("player_name") == K.PLAYER_1, F.coalesce(F.col("current_hp") > 0, F.lit(False)))).alias("p1"),

@@ -102,6 +102,8 @@ class Tables:
     (lambda t: cmd.inject_entity(t.commands, t.rosters), 1),
     (lambda t: t.fought, 2),
     (lambda t: bat.apply_damage(t.state, t.fought), 4),
+    (lambda t: bat.active_member(t.rosters, t.state), 4),
+    (lambda t: bat.match_outcomes(t.rosters, t.state), 2),
 ])
 def test_tables_that_grow_with_matches_are_never_broadcast(spark, result, rows):
     found = result(Tables(spark))
