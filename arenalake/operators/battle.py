@@ -256,4 +256,4 @@ def expected_outcomes(hits: DataFrame, state: DataFrame, rosters: DataFrame, eff
 
 def clear_matches(table: DataFrame, matches_to_clear: DataFrame) -> DataFrame:
     """Rows of ``table`` whose match is not in ``matches_to_clear``."""
-    return table.join(matches_to_clear.select("match_id"), "match_id", "left_anti")
+    return table.join(matches_to_clear.select("match_id").hint("merge"), "match_id", "left_anti")
