@@ -1,4 +1,8 @@
-"""Reports over rosters, commands, replayed hits and outcomes of many matches."""
+"""Reports over rosters, commands, replayed hits and outcomes of many matches.
+
+Tables that grow with the matches meet in sort-merge joins by hint: stored, they
+look small to Spark, and a broadcast would pass them through the driver.
+"""
 
 from __future__ import annotations
 
@@ -55,7 +59,7 @@ def cheat_win_rates(cmds: DataFrame, decided: DataFrame) -> DataFrame:
     """Per cheat code: sides of decided matches that used it and how many of them won."""
     sides = (
         cmds.filter(F.col("status") == "ok")
-        .join(decided, "match_id")
+        .join(decided.hint("merge"), "match_id")
         .select("code", "match_id", "player_name", "winner")
         .distinct()
     )

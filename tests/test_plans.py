@@ -6,6 +6,7 @@ from arenalake.functions.stats import STATS
 from arenalake.operators import catalog, deciding
 from arenalake.operators import battle as bat
 from arenalake.operators import commands as cmd
+from arenalake.operators import match_reports as rep
 from arenalake.operators import rosters as ros
 from arenalake.plans import catalog_jobs, match_jobs, match_report_jobs, report_jobs
 from arenalake.plans.match_context import MatchContext
@@ -105,6 +106,7 @@ class Tables:
     (lambda t: bat.active_member(t.rosters, t.state), 4),
     (lambda t: bat.match_outcomes(t.rosters, t.state), 2),
     (lambda t: bat.clear_matches(t.rosters, t.matches.filter("match_id = 0")), 2),
+    (lambda t: rep.cheat_win_rates(t.commands, t.decided), 2),
 ])
 def test_tables_that_grow_with_matches_are_never_broadcast(spark, result, rows):
     found = result(Tables(spark))
