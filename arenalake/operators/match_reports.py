@@ -40,7 +40,7 @@ def _rate(wins: str, sides: str) -> F.Column:
 
 def entity_win_rates(rosters: DataFrame, decided: DataFrame) -> DataFrame:
     """Win rate of each entity over the decided matches it was fielded in."""
-    sides = rosters.join(decided, "match_id").select("match_id", "player_name", "entity_id", "winner").distinct()
+    sides = rosters.join(decided.hint("merge"), "match_id").select("match_id", "player_name", "entity_id", "winner").distinct()
     return sides.groupBy("entity_id").agg(
         F.count(F.lit(1)).alias("sides"), F.count_if(F.col("player_name") == F.col("winner")).alias("wins")
     ).select("entity_id", F.col("sides").cast("long"), F.col("wins").cast("long"), _rate("wins", "sides").alias("win_rate"))

@@ -106,6 +106,7 @@ class Tables:
     (lambda t: bat.active_member(t.rosters, t.state), 4),
     (lambda t: bat.match_outcomes(t.rosters, t.state), 2),
     (lambda t: bat.clear_matches(t.rosters, t.matches.filter("match_id = 0")), 2),
+    (lambda t: rep.entity_win_rates(t.rosters, t.decided), 2),
     (lambda t: rep.cheat_win_rates(t.commands, t.decided), 2),
 ])
 def test_tables_that_grow_with_matches_are_never_broadcast(spark, result, rows):
