@@ -111,7 +111,7 @@ def entity_damage_taken(replayed: DataFrame, state: DataFrame) -> DataFrame:
     names = state.select("match_id", F.col("id").alias("target_id"), "name")
     return (
         replayed.groupBy("match_id", "target_id").agg(F.count(F.lit(1)).alias("_h"), F.sum("damage").alias("_d"))
-        .join(names, ["match_id", "target_id"])
+        .join(names.hint("merge"), ["match_id", "target_id"])
         .groupBy(F.col("target_id").alias("entity_id"))
         .agg(F.min("name").alias("name"), F.count(F.lit(1)).alias("matches"), F.sum("_h").alias("hits"),
              F.sum("_d").alias("damage_taken"))

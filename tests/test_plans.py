@@ -108,6 +108,7 @@ class Tables:
     (lambda t: bat.clear_matches(t.rosters, t.matches.filter("match_id = 0")), 2),
     (lambda t: rep.entity_win_rates(t.rosters, t.decided), 2),
     (lambda t: rep.cheat_win_rates(t.commands, t.decided), 2),
+    (lambda t: rep.entity_damage_taken(t.replayed, t.state), 1),
 ])
 def test_tables_that_grow_with_matches_are_never_broadcast(spark, result, rows):
     found = result(Tables(spark))
