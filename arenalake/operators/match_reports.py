@@ -121,11 +121,11 @@ def entity_damage_taken(replayed: DataFrame, state: DataFrame) -> DataFrame:
 
 def entity_survival(rosters: DataFrame, decided: DataFrame, knockouts: DataFrame, state: DataFrame) -> DataFrame:
     """How often each fielded entity ends a decided match standing."""
-    fielded = rosters.join(decided.select("match_id"), "match_id", "left_semi").select("match_id", "entity_id").distinct()
+    fielded = rosters.join(decided.select("match_id").hint("merge"), "match_id", "left_semi").select("match_id", "entity_id").distinct()
     ko = knockouts.select("match_id", F.col("actor").alias("name")).distinct().join(
-        state.select("match_id", "name", F.col("id").alias("entity_id")), ["match_id", "name"]
+        state.select("match_id", "name", F.col("id").alias("entity_id")).hint("merge"), ["match_id", "name"]
     ).select("match_id", "entity_id", F.lit(True).alias("_ko"))
-    return fielded.join(ko, ["match_id", "entity_id"], "left").groupBy("entity_id").agg(
+    return fielded.join(ko.hint("merge"), ["match_id", "entity_id"], "left").groupBy("entity_id").agg(
         F.count(F.lit(1)).alias("fielded"), F.count_if(F.col("_ko")).alias("knocked_out")
     ).select("entity_id", F.col("fielded").cast("long"), F.col("knocked_out").cast("long"),
              (F.lit(1.0) - F.col("knocked_out") / F.col("fielded")).cast("double").alias("survival_rate"))

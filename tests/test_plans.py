@@ -109,6 +109,7 @@ class Tables:
     (lambda t: rep.entity_win_rates(t.rosters, t.decided), 2),
     (lambda t: rep.cheat_win_rates(t.commands, t.decided), 2),
     (lambda t: rep.entity_damage_taken(t.replayed, t.state), 1),
+    (lambda t: rep.entity_survival(t.rosters, t.decided, bat.knockout_events(t.replayed), t.state), 2),
 ])
 def test_tables_that_grow_with_matches_are_never_broadcast(spark, result, rows):
     found = result(Tables(spark))
