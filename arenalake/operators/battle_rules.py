@@ -19,7 +19,7 @@ def line_ups(rosters: DataFrame, state: DataFrame, replayed: DataFrame) -> DataF
     fallen = replayed.filter(F.col("target_hp_after") == 0).select("match_id", F.col("target_id").alias("entity_id"), F.col("hit_id").alias("fell_at"))
     members = state.select("match_id", F.col("id").alias("entity_id"), "name", "speed", "current_hp")
     keys = ["match_id", "entity_id"]
-    slots = rosters.join(members, keys).join(fallen, keys, "left")
+    slots = rosters.join(members.hint("merge"), keys).join(fallen.hint("merge"), keys, "left")
     slot = F.struct("team_order", "name", "speed", "player_name", "fell_at")
     return slots.groupBy("match_id").agg(
         F.collect_list(F.when(F.col("current_hp") > 0, slot)).alias("slots"), F.collect_set("fell_at").alias("knockouts")
@@ -41,9 +41,10 @@ def rule_violations(hits: DataFrame, slots_by_match: DataFrame) -> DataFrame:
     ``slots_by_match`` is ``line_ups``. Knowing when each slot falls, a hit can be
     judged by itself, so all hits of a match are checked side by side; only
     what went before within the turn takes a window. Both need the hits of a
-    match in one place, and they are shuffled once for it.
+    match in one place, and they are shuffled once for it; line-ups grow with
+    the matches and are not broadcast.
     """
-    joined = hits.join(slots_by_match, "match_id")
+    joined = hits.join(slots_by_match.hint("merge"), "match_id")
 
     def active(player: Column) -> Column:
         standing = F.filter("slots", lambda m: (m["player_name"] == player) & (m["fell_at"].isNull() | (m["fell_at"] >= F.col("hit_id"))))

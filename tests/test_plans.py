@@ -3,7 +3,7 @@
 import pytest
 
 from arenalake.functions.stats import STATS
-from arenalake.operators import catalog, deciding
+from arenalake.operators import battle_rules, catalog, deciding
 from arenalake.operators import battle as bat
 from arenalake.operators import commands as cmd
 from arenalake.operators import match_reports as rep
@@ -110,6 +110,7 @@ class Tables:
     (lambda t: rep.cheat_win_rates(t.commands, t.decided), 2),
     (lambda t: rep.entity_damage_taken(t.replayed, t.state), 1),
     (lambda t: rep.entity_survival(t.rosters, t.decided, bat.knockout_events(t.replayed), t.state), 2),
+    (lambda t: battle_rules.rule_violations(t.hits, battle_rules.line_ups(t.rosters, t.state, t.replayed)), 0),
 ])
 def test_tables_that_grow_with_matches_are_never_broadcast(spark, result, rows):
     found = result(Tables(spark))
