@@ -41,11 +41,12 @@ def audit_changes(current: DataFrame, baseline: DataFrame, keys: list[str] | Non
     Matched by exact name, plus ``keys`` (such as match_id) when the current
     table holds one state per key. Only the six stats are compared. The
     ``current_hp`` output column is the current maximum hp, not the live counter.
+    The baseline grows with the catalog, so it is not broadcast.
     """
     keys = keys or []
     b = baseline.select("name", F.lit(True).alias("_in_base"), *[F.col(s).alias(f"original_{s}") for s in STATS])
     c = current.select(*keys, "name", "source_tag", *[F.col(s).alias(f"current_{s}") for s in STATS])
-    joined = c.join(b, "name", "left")
+    joined = c.join(b.hint("merge"), "name", "left")
     is_new = F.col("_in_base").isNull()
     changed = F.lit(False)
     for s in STATS:

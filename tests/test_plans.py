@@ -3,7 +3,7 @@
 import pytest
 
 from arenalake.functions.stats import STATS
-from arenalake.operators import battle_rules, catalog, deciding
+from arenalake.operators import audit, battle_rules, catalog, deciding
 from arenalake.operators import battle as bat
 from arenalake.operators import commands as cmd
 from arenalake.operators import match_reports as rep
@@ -106,6 +106,7 @@ class Tables:
     (lambda t: bat.active_member(t.rosters, t.state), 4),
     (lambda t: bat.match_outcomes(t.rosters, t.state), 2),
     (lambda t: bat.clear_matches(t.rosters, t.matches.filter("match_id = 0")), 2),
+    (lambda t: audit.audit_changes(t.state, t.entities, ["match_id"]), 0),
     (lambda t: rep.entity_win_rates(t.rosters, t.decided), 2),
     (lambda t: rep.cheat_win_rates(t.commands, t.decided), 2),
     (lambda t: rep.entity_damage_taken(t.replayed, t.state), 1),
