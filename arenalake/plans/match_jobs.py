@@ -127,7 +127,7 @@ def command_audit_log(spark: SparkSession, root: str, out: str | None = None) ->
     """
     store, ctx = TableStore(spark, out or work_folder(spark, "command_audit_log")), MatchContext(spark, root)
     days = ctx.matches.select("match_id", F.to_date("started_at").alias("day"))
-    audit = materialize(ctx.audit.join(days, "match_id"))
+    audit = materialize(ctx.audit.join(days.hint("merge"), "match_id"))
     store.create("audit_log", audit)
     known = store.read_keyed("audit_log").select(audit.columns)
     changed = [r["day"] for r in audit.exceptAll(known).union(known.exceptAll(audit)).select("day").distinct().collect()]

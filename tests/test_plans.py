@@ -8,7 +8,7 @@ from arenalake.operators import battle as bat
 from arenalake.operators import commands as cmd
 from arenalake.operators import match_reports as rep
 from arenalake.operators import rosters as ros
-from arenalake.plans import catalog_jobs, match_jobs, match_report_jobs, report_jobs
+from arenalake.plans import catalog_jobs, match_jobs, match_report_jobs, report_jobs, stream_jobs
 from arenalake.plans.match_context import MatchContext
 
 
@@ -120,6 +120,21 @@ def test_tables_that_grow_with_matches_are_never_broadcast(spark, result, rows):
     assert found.count() == rows
 
 
+def test_days_of_matches_are_never_broadcast(spark, monkeypatch, tmp_path):
+    class Context:
+        matches = spark.range(2).selectExpr("id AS match_id", "timestamp_ntz'2026-01-01 00:00:00' AS started_at")
+        audit = spark.range(2).selectExpr("id AS match_id", "1L AS audit_id")
+
+    plans = []
+    monkeypatch.setattr(match_jobs, "MatchContext", lambda *_: Context)
+    monkeypatch.setattr(match_jobs, "materialize", lambda df: plans.append(_plan(df)) or df)
+    assert match_jobs.command_audit_log(spark, "", str(tmp_path)).count() == 2
+    days = stream_jobs._match_days(Context)
+    monkeypatch.setattr(stream_jobs.TableStore, "replace", lambda _, name, df, by: plans.append(_plan(df)) or df)
+    assert stream_jobs._by_day(spark, Context.audit, days).count() == 2
+    assert len(plans) == 2 and not any("BroadcastHashJoin" in p for p in plans)
+
+
 def test_hits_are_shuffled_once_by_match(spark, sf001):
     ctx = MatchContext(spark, sf001)
     ctx.state.count()
