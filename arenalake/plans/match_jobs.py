@@ -72,7 +72,7 @@ def _state0(ctx: MatchContext) -> DataFrame:
 
 
 def _ok_in_playable(ctx: MatchContext) -> DataFrame:
-    return ctx.commands.join(ctx.playable, "match_id", "left_semi")
+    return ctx.commands.join(ctx.playable.hint("merge"), "match_id", "left_semi")
 
 
 def double_hp(spark: SparkSession, root: str) -> DataFrame:
