@@ -35,6 +35,9 @@ SMALL_TABLE = 1_000_000
 SEEN = 1_000_000
 #: Text bytes whose shingles a worker holds at once.
 SLICE = 1 << 20
+#: Shingles that a worker gathers before it sends them on, and the leading bits by which they are dealt.
+GATHERED = 1 << 19
+PART_BITS = 12
 ORDERS = (0x5851F42D4C957F2D, 0x14057B7EF767814F)
 
 
@@ -101,19 +104,53 @@ def _classes(n: int) -> Callable:
 
 
 def _holders(n: int) -> Callable:
-    """token, n: every shingle in a part of a task, and how many sets hold it there."""
+    """part, tokens, counts: the shingles of a stretch of a task by their leading bits, and how many sets hold each there."""
+
+    def sent(gathered: list[np.ndarray]) -> pa.RecordBatch:
+        tokens, counts = np.unique(np.concatenate(gathered), return_counts=True)
+        cuts = np.searchsorted(tokens >> np.uint64(64 - PART_BITS), np.arange((1 << PART_BITS) + 1, dtype=np.uint64))
+        parts, counts = np.flatnonzero(np.diff(cuts)), counts.astype(np.uint32)
+        packed = [pa.array([a[cuts[p] : cuts[p + 1]].tobytes() for p in parts], pa.binary()) for a in (tokens, counts)]
+        return pa.RecordBatch.from_arrays([pa.array(parts.astype(np.int32)), *packed], ["part", "tokens", "counts"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unseen = _Unseen()
+        unseen, gathered, size = _Unseen(), [], 0
         for batch in slices(batches, limit=SLICE):
             flat, where, keys = shingle_sets(batch.column("text"), n)
             new = np.array([unseen(key) for key in keys.tolist()], bool)
-            tokens, count = np.unique(flat[np.repeat(new, np.diff(where))], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(tokens.view(np.int64)), pa.array(count)], ["token", "n"])
+            gathered.append(flat[np.repeat(new, np.diff(where))])
+            size += len(gathered[-1])
+            if size >= GATHERED:
+                yield sent(gathered)
+                gathered, size = [], 0
+        if size:
+            yield sent(gathered)
 
     return run
 
 
+def _frequent(part: pa.Table) -> pa.Table:
+    """token, n: the shingles of one part that more than FEW sets hold."""
+    tokens, counts = (np.frombuffer(b"".join(part.column(c).to_pylist()), kind) for c, kind in (("tokens", np.uint64), ("counts", np.uint32)))
+    order = np.argsort(tokens)
+    tokens = tokens[order]
+    starts = np.flatnonzero(np.append(True, tokens[1:] != tokens[:-1]))
+    total = np.add.reduceat(counts[order], starts, dtype=np.int64)
+    many = total > FEW
+    return pa.table({"token": tokens[starts[many]].view(np.int64), "n": total[many]})
+
+
+def frequent_shingles(docs: DataFrame, n: int) -> DataFrame:
+    """Shingles that more than FEW sets hold, as (token, n).
+
+    Most shingles have one holder, so they travel packed: a row holds those of a
+    stretch of documents that share their leading bits. Copies count once in
+    each task that meets them.
+    """
+    packed = docs.mapInArrow(_holders(n), "part int, tokens binary, counts binary")
+    return packed.groupBy("part").applyInArrow(_frequent, "token long, n long")
+
+
 def _postings(n: int, percent: int, common) -> Callable:
     """token, key, size, at: the first shingles of each set, common ones last."""
 
@@ -245,8 +282,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     """
     spark, docs = docs.sparkSession, docs.select("doc_id", "text")
     classes = materialize(docs.mapInArrow(_classes(n), "doc_id long, key long, n_shingles long"))
-    holders = docs.mapInArrow(_holders(n), "token long, n long").repartition("token")  # counted by part already, so adding up before the shuffle gains nothing
-    counted = materialize(holders.groupBy("token").agg(F.sum("n").alias("n")).filter(F.col("n") > FEW))
+    counted = materialize(frequent_shingles(docs, n))
     least, total = FEW + 1, 0
     for power, rows in sorted(counted.groupBy(F.floor(F.log2("n"))).count().collect(), reverse=True):
         total += rows
