@@ -68,7 +68,7 @@ def resolve_names(names: DataFrame, entities: DataFrame) -> DataFrame:
 
     A name has many parts, which Spark's size estimate does not see, so joins
     with the parts are sort-merge joins: a broadcast would pass all of them
-    through the driver.
+    through the driver. The found names grow with the picks and are joined alike.
     """
     ent = entities.select("id", "name")
     index = ent.select("id", "name", F.explode(_parts(ascii_lower(F.col("name")))).alias("part"))
@@ -98,7 +98,7 @@ def resolve_names(names: DataFrame, entities: DataFrame) -> DataFrame:
         .agg(F.min_by("id", "name").alias("entity_id"))
     )
     found = looked_up.unionByName(compared).unionByName(wild_ids)
-    return pats.select("entity_name").join(found, "entity_name", "left").select(
+    return pats.select("entity_name").join(found.hint("merge"), "entity_name", "left").select(
         "entity_name", F.col("entity_id").cast("long").alias("entity_id")
     )
 

@@ -8,8 +8,10 @@ from arenalake.operators import battle as bat
 from arenalake.operators import commands as cmd
 from arenalake.operators import match_reports as rep
 from arenalake.operators import rosters as ros
-from arenalake.plans import catalog_jobs, match_jobs, match_report_jobs, report_jobs, stream_jobs
+from arenalake.plans import catalog_jobs, match_context, match_jobs, match_report_jobs, report_jobs, stream_jobs
 from arenalake.plans.match_context import MatchContext
+from arenalake.session import materialize
+from arenalake.sources.schemas import RAW_SCHEMAS
 
 
 def _plan(df) -> str:
@@ -120,6 +122,30 @@ def test_tables_that_grow_with_matches_are_never_broadcast(spark, result, rows):
     assert found.count() == rows
 
 
+@pytest.fixture(scope="module")
+def stored(spark, tmp_path_factory):
+    """The match tables of a folder without rows, and the plans by which they were stored."""
+    root, plans = str(tmp_path_factory.mktemp("tables")), []
+    for name, schema in RAW_SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(f"{root}/{name}.parquet")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(match_context, "materialize", lambda df: plans.append(_plan(df)) or materialize(df))
+        yield MatchContext(spark, root), plans
+
+
+@pytest.mark.parametrize("job", [
+    match_report_jobs.approx_top_picked,
+])
+def test_whole_jobs_broadcast_only_type_effects_and_offsets(spark, monkeypatch, stored, job):
+    context, plans = stored
+    for jobs in (match_jobs, match_report_jobs):
+        monkeypatch.setattr(jobs, "MatchContext", lambda *_: context)
+    last = _plan(job(spark, context.root))
+    joins = [line for plan in [*plans, last] for line in plan.splitlines() if "HashJoin" in line]
+    assert len(plans) >= 3
+    assert not [line for line in joins if not any(key in line for key in ("_bucket", "_a1", "_a2"))]
+
+
 def test_days_of_matches_are_never_broadcast(spark, monkeypatch, tmp_path):
     class Context:
         matches = spark.range(2).selectExpr("id AS match_id", "timestamp_ntz'2026-01-01 00:00:00' AS started_at")
