@@ -129,8 +129,12 @@ class MatchContext:
     # -- battle -------------------------------------------------------------
     @cached_property
     def match_hits(self) -> DataFrame:
-        """Hits of playable matches (one row per hit_id)."""
-        return self.hits.join(self.playable, "match_id", "left_semi")
+        """Hits of playable matches (one row per hit_id).
+
+        Stored matches look small to Spark; a broadcast would pass all of them through the driver.
+        Playable matches are distinct, so an inner join repeats no hit, and it keeps the hits' partitioning.
+        """
+        return self.hits.join(self.playable.hint("merge"), "match_id")
 
     @cached_property
     def resolved_hits(self) -> DataFrame:

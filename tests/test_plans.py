@@ -136,6 +136,7 @@ def stored(spark, tmp_path_factory):
 @pytest.mark.parametrize("job", [
     match_report_jobs.approx_top_picked,
     match_jobs.clone_strongest,
+    match_report_jobs.damage_check,
 ])
 def test_whole_jobs_broadcast_only_type_effects_and_offsets(spark, monkeypatch, stored, job):
     context, plans = stored
