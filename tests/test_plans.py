@@ -137,6 +137,7 @@ def stored(spark, tmp_path_factory):
     match_report_jobs.approx_top_picked,
     match_jobs.clone_strongest,
     match_report_jobs.damage_check,
+    match_report_jobs.effect_label_counts,
 ])
 def test_whole_jobs_broadcast_only_type_effects_and_offsets(spark, monkeypatch, stored, job):
     context, plans = stored
