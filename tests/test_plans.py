@@ -138,6 +138,7 @@ def stored(spark, tmp_path_factory):
     match_jobs.clone_strongest,
     match_report_jobs.damage_check,
     match_report_jobs.effect_label_counts,
+    match_jobs.first_mover,
 ])
 def test_whole_jobs_broadcast_only_type_effects_and_offsets(spark, monkeypatch, stored, job):
     context, plans = stored
