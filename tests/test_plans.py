@@ -141,6 +141,7 @@ def stored(spark, tmp_path_factory):
     match_jobs.first_mover,
     match_jobs.inject_entity,
     match_jobs.knockout_events,
+    match_jobs.label_effect,
 ])
 def test_whole_jobs_broadcast_only_type_effects_and_offsets(spark, monkeypatch, stored, job):
     context, plans = stored
